@@ -190,7 +190,8 @@ class KnnIndex:
             df.unpersist()
 
     def search(self, queries: DataFrame, k: int, exclude_self: bool) -> DataFrame:
-        """``(id, neighbor_id, rank, distance)``: each query's k nearest points.
+        """``(id, neighbor_id, rank, distance, d2)``: each query's k nearest points
+        (``d2`` is the squared distance as summed).
 
         With ``exclude_self`` a query never matches the point with its own id
         (equal points with other ids are neighbours at distance 0).
@@ -306,7 +307,7 @@ class KnnIndex:
         edges = (cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
                  .select(F.col("qid").alias("id"), F.col("nid").alias("neighbor_id"),
                          F.col("rank").cast("int").alias("rank"),
-                         F.sqrt("d2").alias("distance")))
+                         F.sqrt("d2").alias("distance"), "d2"))
         edges = materialize(edges)
         home.unpersist()
         routed.unpersist()

@@ -276,7 +276,8 @@ def scored_view_job(spark: SparkSession, folder: str) -> DataFrame:
 def knn_search_job(spark: SparkSession, folder: str) -> DataFrame:
     """For each 2024 reading, its 25 nearest readings taken before 2024."""
     fitted, scored = _fitted_and_scored(_points(spark, folder))
-    return knn_search(scored, fitted, 25).withColumnRenamed("id", "reading_id")
+    return knn_search(scored, fitted, 25).select(F.col("id").alias("reading_id"), "neighbor_id",
+                                                 "rank", "distance")
 
 
 def knn_novelty_scores_job(spark: SparkSession, folder: str) -> DataFrame:
