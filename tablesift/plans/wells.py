@@ -69,12 +69,9 @@ def dedup_readings(raw: DataFrame, with_counts: bool = False) -> DataFrame:
 
 
 def reading_points(raw: DataFrame, drop_zero: bool = False) -> DataFrame:
-    """``(id, x0..x5, well_id, read_at)``: one point per reading with all six
-    measurements present and not NaN."""
-    cols = ["reading_id", "well_id", "read_at", *MEASURES]
-    one = (raw.select(*cols).groupBy("reading_id")
-           .agg(F.min(F.struct(*cols[1:])).alias("_v"))
-           .select("reading_id", *[F.col(f"_v.{c}").alias(c) for c in cols[1:]]))
+    """``(id, x0..x5, well_id, read_at)``: one point per reading (its earliest
+    delivery) with all six measurements present and not NaN."""
+    one = dedup_readings(raw.select(*READING_COLUMNS))
     ok = F.lit(True)
     for m in MEASURES:
         ok = ok & ~is_missing_number(F.col(m))
