@@ -8,9 +8,9 @@ after a failure, or a restart from the checkpoint, neither loses nor
 repeats rows.
 
 Readings arrive up to 40 days after they are taken and may be delivered
-again later. Written tables are partitioned by the day of ``read_at``; a
-batch only looks at the days it touches, so its cost does not grow with the
-table.
+again later. Written tables are partitioned by the month of ``read_at``; a
+batch only looks at the months it touches (at most three for 40 days of
+lateness), so its cost does not grow with the table.
 """
 
 from __future__ import annotations
@@ -29,13 +29,24 @@ from tablesift.plans import wells as w
 
 def parquet_stream(spark: SparkSession, folder: str, name: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over ``<folder>/<name>.parquet`` files (new files are picked up
-    as they land)."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """A stream over the table ``<folder>/<name>.parquet`` (a file, or a folder
+    of Parquet files to which new files are added as they land)."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    # A single file: watch its folder for files of that name.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p).isDirectory()
 
 
 def run_stream(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None],
@@ -51,16 +62,27 @@ def run_stream(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None],
     return q
 
 
-def _days_of(batch: DataFrame) -> list:
-    return [r[0] for r in batch.select(F.to_date("read_at")).distinct().collect()]
+def _month(col: str = "read_at"):
+    return F.trunc(F.col(col), "month")
+
 
+def _months_of(batch: DataFrame) -> list:
+    return [r[0] for r in batch.select(_month()).distinct().collect()]
 
-def _existing(spark: SparkSession, table: str, days: list, cols: list[str]) -> DataFrame | None:
+
+def _existing(spark: SparkSession, table: str, months: list, cols: list[str]) -> DataFrame | None:
     try:
         t = spark.read.parquet(table)
     except Exception:
         return None
-    return t.filter(F.col("read_day").isin(days)).select(*cols)
+    return t.filter(F.col("read_month").isin(months)).select(*cols)
+
+
+def _append_by_month(df: DataFrame, table: str) -> None:
+    """Append rows partitioned by month of measurement, one file per month
+    and task group."""
+    (df.repartition("read_month").write.mode("append").partitionBy("read_month")
+     .parquet(table))
 
 
 # ---------------------------------------------------------------------------
@@ -74,13 +96,12 @@ def ingest_readings_batch(table: str) -> Callable[[DataFrame, int], None]:
     def fn(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         first = w.dedup_readings(batch)
-        days = _days_of(first)
-        if not days:
+        months = _months_of(first)
+        if not months:
             return
-        seen = _existing(spark, table, days, ["reading_id"])
+        seen = _existing(spark, table, months, ["reading_id"])
         new = first if seen is None else first.join(seen, "reading_id", "left_anti")
-        (new.withColumn("read_day", F.to_date("read_at"))
-         .write.mode("append").partitionBy("read_day").parquet(table))
+        _append_by_month(new.withColumn("read_month", _month()), table)
 
     return fn
 
@@ -101,28 +122,30 @@ def daily_missing_batch(seen_table: str, counts_table: str) -> Callable[[DataFra
     def fn(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         first = w.dedup_readings(batch)
-        days = _days_of(first)
-        if not days:
+        months = _months_of(first)
+        if not months:
             return
-        seen = _existing(spark, seen_table, days, ["reading_id"])
+        seen = _existing(spark, seen_table, months, ["reading_id"])
         new = first if seen is None else first.join(seen, "reading_id", "left_anti")
         flags = [is_missing_number(F.col(m)).cast("int").alias(f"m{i}")
                  for i, m in enumerate(w.MEASURES)]
-        (new.select("reading_id", F.to_date("read_at").alias("read_day"), *flags)
-         .write.mode("append").partitionBy("read_day").parquet(seen_table))
-        rows = spark.read.parquet(seen_table).filter(F.col("read_day").isin(days))
-        per_day = rows.groupBy("read_day").agg(
+        _append_by_month(new.select("reading_id", _month().alias("read_month"),
+                                    F.to_date("read_at").alias("read_day"), *flags), seen_table)
+        rows = spark.read.parquet(seen_table).filter(F.col("read_month").isin(months))
+        per_day = rows.groupBy("read_month", "read_day").agg(
             F.count(F.lit(1)).alias("n_readings"),
             *[F.sum(f"m{i}").alias(f"s{i}") for i in range(len(w.MEASURES))])
         pairs = F.array(*[F.struct(F.lit(m).alias("measure"),
                                    F.col(f"s{i}").cast("long").alias("n_missing"))
                           for i, m in enumerate(w.MEASURES)])
-        counts = per_day.select(F.col("read_day").alias("day"), "n_readings", F.inline(pairs))
+        counts = per_day.select("read_month", F.col("read_day").alias("day"), "n_readings",
+                                F.inline(pairs))
         key = "spark.sql.sources.partitionOverwriteMode"
         old = spark.conf.get(key, None)
         spark.conf.set(key, "dynamic")
         try:
-            counts.write.mode("overwrite").partitionBy("day").parquet(counts_table)
+            (counts.repartition("read_month").write.mode("overwrite")
+             .partitionBy("read_month").parquet(counts_table))
         finally:
             if old is None:
                 spark.conf.unset(key)
@@ -176,15 +199,15 @@ def score_batch(centers, scored_table: str, split_at, until
         spark = batch.sparkSession
         pts = w.reading_points(batch, drop_zero=True)
         pts = pts.filter((F.col("read_at") >= F.lit(split_at)) & (F.col("read_at") < F.lit(until)))
-        days = _days_of(pts)
-        if not days:
+        months = _months_of(pts)
+        if not months:
             return
-        seen = _existing(spark, scored_table, days, ["reading_id"])
+        seen = _existing(spark, scored_table, months, ["reading_id"])
         scored = km.kmeans_assign(w.coords(pts), centers).join(
-            pts.select("id", F.to_date("read_at").alias("read_day")), "id")
+            pts.select("id", _month().alias("read_month")), "id")
         scored = scored.withColumnRenamed("id", "reading_id")
         if seen is not None:
             scored = scored.join(seen, "reading_id", "left_anti")
-        scored.write.mode("append").partitionBy("read_day").parquet(scored_table)
+        _append_by_month(scored, scored_table)
 
     return fn
