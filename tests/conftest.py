@@ -7,8 +7,15 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers started by Spark must import the package too.
+    path = os.environ.get("PYTHONPATH", "")
+    if ROOT not in path.split(os.pathsep):
+        os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (ROOT, path) if p)
     scratch = tempfile.mkdtemp(prefix="tablesift-test-")
     session = (SparkSession.builder.master("local[*]")
                .appName("tablesift-tests")
