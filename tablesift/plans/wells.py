@@ -71,7 +71,8 @@ def dedup_readings(raw: DataFrame, with_counts: bool = False) -> DataFrame:
 def reading_points(raw: DataFrame, drop_zero: bool = False) -> DataFrame:
     """``(id, x0..x5, well_id, read_at)``: one point per reading (its earliest
     delivery) with all six measurements present and not NaN."""
-    one = dedup_readings(raw.select(*READING_COLUMNS))
+    # status is not a feature; leaving it out prunes it from the scan
+    one = dedup_readings(raw.select(*[c for c in READING_COLUMNS if c != "status"]))
     ok = F.lit(True)
     for m in MEASURES:
         ok = ok & ~is_missing_number(F.col(m))
