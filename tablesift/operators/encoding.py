@@ -84,12 +84,22 @@ def classify_columns(df: DataFrame, cols: list[str], max_missing: float = 0.1,
                     "missing_ratio", "n_levels", "n_non_numeric"))
 
 
+# log2 of the HLL sketch size: relative standard error about 0.8%, so a 5%
+# error is a six-sigma event.
+HLL_LG_K = 14
+
+
+def _hll(c: Column) -> Column:
+    """Estimated distinct count of a text column (NULLs ignored)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, HLL_LG_K))
+
+
 def approx_classify_columns(df: DataFrame, cols: list[str], max_missing: float = 0.1,
                             max_categories: int = 10, max_levels: int = 100,
-                            rsd: float = 0.01,
                             tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
-    """As ``classify_columns`` with HyperLogLog distinct counts: one pass, no
-    shuffle of values, for tables too large to count levels exactly.
+    """As ``classify_columns`` with HyperLogLog sketches for the level counts:
+    one pass over the table with a fixed-size sketch per column, no shuffle
+    of values, for tables too large to count levels exactly.
 
     Returns ``(column, action, missing_ratio, estimated_levels)``.
     """
@@ -98,9 +108,8 @@ def approx_classify_columns(df: DataFrame, cols: list[str], max_missing: float =
         miss = is_missing(df, c, tokens)
         val = F.col(c).cast("string")
         aggs += [F.sum(miss.cast("long")).alias(f"m_{i}"),
-                 F.approx_count_distinct(F.when(~miss, val), rsd).alias(f"l_{i}"),
-                 F.approx_count_distinct(F.when(~miss & ~is_numeric_text(val), val), rsd)
-                 .alias(f"t_{i}")]
+                 _hll(F.when(~miss, val)).alias(f"l_{i}"),
+                 _hll(F.when(~miss & ~is_numeric_text(val), val)).alias(f"t_{i}")]
     wide = df.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"m_{i}").alias("n_missing"),
                               F.col(f"l_{i}").alias("n_levels"),
@@ -112,16 +121,17 @@ def approx_classify_columns(df: DataFrame, cols: list[str], max_missing: float =
                     "missing_ratio", F.col("n_levels").cast("double").alias("estimated_levels")))
 
 
-def approx_column_levels(df: DataFrame, cols: list[str] | None = None, rsd: float = 0.01,
+def approx_column_levels(df: DataFrame, cols: list[str] | None = None,
                          exact_below: int = 100) -> DataFrame:
     """``(column, estimated_levels)``: distinct non-NULL values per column.
 
-    HyperLogLog gives the estimate in one pass. Columns whose estimate is
-    near or below ``exact_below`` are then counted exactly; their distinct
-    values are few, so that second pass is small.
+    A HyperLogLog sketch per column gives the estimate in one pass. Columns
+    whose estimate is near or below ``exact_below`` are then counted
+    exactly; their distinct values are few, so that second pass is small.
+    Values are compared as text, which for numbers is their value.
     """
     cols = cols or df.columns
-    est = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"e_{i}")
+    est = df.agg(*[_hll(F.col(c).cast("string")).alias(f"e_{i}")
                    for i, c in enumerate(cols)]).collect()[0]
     small = [c for i, c in enumerate(cols) if est[f"e_{i}"] <= 2 * exact_below]
     exact: dict[str, int] = {}

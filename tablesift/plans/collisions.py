@@ -195,7 +195,8 @@ def typed_collision_points(spark: SparkSession, folder: str, max_levels: int = 1
 
 
 def random_starts(points: DataFrame, k: int, seed: int) -> np.ndarray:
-    """k distinct vectors chosen by a seeded hash order (a repeatable random draw)."""
+    """k distinct vectors in a seeded hash order (a repeatable random draw);
+    the first j of them start the model with j centres."""
     dims = [c for c in points.columns if c != "id"]
     rows = (points.select(*dims).distinct()
             .withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in dims]))
@@ -205,13 +206,18 @@ def random_starts(points: DataFrame, k: int, seed: int) -> np.ndarray:
     return np.array([[r[c] for c in dims] for r in rows], dtype=np.float64)
 
 
+def _random_start_fits(spark: SparkSession, folder: str, seed: int, ks=range(1, 11)):
+    pts = typed_collision_points(spark, folder)
+    ks = list(ks)
+    starts = random_starts(pts, max(ks), seed)
+    return pts, km.lloyd_many(pts, {k: starts[:k] for k in ks})
+
+
 def kmeans_outlier_job(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
     """Sweep k = 1..10 (costs kept for choosing k), fit k = 3 and 4 from
     random starts, and report the 20 reports farthest from their k = 4
     centre."""
-    pts = typed_collision_points(spark, folder)
-    starts = {k: random_starts(pts, k, seed + k) for k in range(1, 11)}
-    fits = km.lloyd_many(pts, starts)
+    pts, fits = _random_start_fits(spark, folder, seed)
     a = km.kmeans_assign(pts, fits[4])
     top = top_n(a, "dist", 20, "id")
     return top.select(F.col("id").alias("collision_id"), "rank", "cluster_id", "dist")
@@ -219,11 +225,5 @@ def kmeans_outlier_job(spark: SparkSession, folder: str, seed: int = 7) -> DataF
 
 def kmeans_cost_curve(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
     """``(k, sum_dist, sum_sq_dist)`` for k = 1..10 from random starts."""
-    pts = typed_collision_points(spark, folder)
-    starts = {k: random_starts(pts, k, seed + k) for k in range(1, 11)}
-    fits = km.lloyd_many(pts, starts)
-    rows = []
-    for k in range(1, 11):
-        r = km.kmeans_cost(pts, fits[k]).collect()[0]
-        rows.append((k, float(r.sum_dist), float(r.sum_sq_dist)))
-    return spark.createDataFrame(rows, "k int, sum_dist double, sum_sq_dist double")
+    pts, fits = _random_start_fits(spark, folder, seed)
+    return km.kmeans_costs(pts, fits)
