@@ -19,7 +19,6 @@ from tablesift.operators.encoding import (
     one_hot_long,
 )
 from tablesift.operators.lof import (
-    lof,
     lof_from_edges,
     lof_with_self,
     local_reachability_density,
@@ -68,7 +67,7 @@ def assemble_features_job(spark: SparkSession, folder: str) -> DataFrame:
     good, _rejected = assemble_features(
         collisions(spark, folder), "collision_id",
         ["latitude", "longitude", "persons_injured", "vehicle_count"])
-    return good.withColumnRenamed("features", "features")
+    return good
 
 
 def top_n_job(spark: SparkSession, folder: str) -> DataFrame:
