@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesift.llm import (exact_dedup, language_id, mixing, near_dedup, quality, token_counts,
-                           toxicity)
+from tablesift.llm import (exact_dedup, language_id, mixing, near_dedup, quality, substring_dedup,
+                           token_counts, toxicity)
 from tablesift.session import read_table
 
 
@@ -26,6 +26,12 @@ def exact_copies_job(spark: SparkSession, folder: str) -> DataFrame:
                     F.lower(F.hex("digest")).alias("text_sha256")))
 
 
+def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 20 words seen earlier."""
+    cut = substring_dedup.remove_repeats(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "repeats")
+
+
 def near_copies_job(spark: SparkSession, folder: str) -> DataFrame:
     """For every document its component of near copies on two-word shingles."""
     found = near_dedup.near_duplicates(read_table(spark, folder, "documents"), width=2)
