@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesift.llm import (exact_dedup, language_id, mixing, near_dedup, quality, substring_dedup,
-                           token_counts, toxicity)
+from tablesift.llm import (exact_dedup, language_id, mixing, near_dedup, personal_data, quality,
+                           substring_dedup, token_counts, toxicity)
 from tablesift.session import read_table
 
 
@@ -32,6 +32,15 @@ def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "repeats")
 
 
+def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts, and all spans in one line."""
+    found = personal_data.personal_data(read_table(spark, folder, "documents"))
+    fixed = personal_data.KINDS[:-1]
+    return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in personal_data.KINDS],
+                        F.sha2(personal_data.listing(*fixed), 256).alias("base_sha256"),
+                        personal_data.listing(*personal_data.KINDS).alias("spans"))
+
+
 def near_copies_job(spark: SparkSession, folder: str) -> DataFrame:
     """For every document its component of near copies on two-word shingles."""
     found = near_dedup.near_duplicates(read_table(spark, folder, "documents"), width=2)

@@ -209,11 +209,14 @@ def shared_keys(docs: DataFrame, width: int) -> DataFrame:
             key, doc = key[twice], doc[twice]
         settled = unpack(batches, False)
         key, doc = np.concatenate([key, settled[0]]), np.concatenate([doc, settled[2]])
+        yield from parcels(doc % int(ROUTES), False, key, None, doc, None)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, _, doc, _ = unpack(list(batches), False)
         yield from by_document(doc, key.view(np.int64), "keys")
 
-    return (docs.mapInArrow(send, PARCEL).repartition("route")
-            .mapInArrow(meet, "doc_id long, keys array<long>")
-            .groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys")))
+    return (docs.mapInArrow(send, PARCEL).repartition("route").mapInArrow(meet, PARCEL)
+            .repartition("route").mapInArrow(gather, "doc_id long, keys array<long>"))
 
 
 def by_document(doc: np.ndarray, value: np.ndarray, name: str) -> Iterator[pa.RecordBatch]:
@@ -227,12 +230,14 @@ def by_document(doc: np.ndarray, value: np.ndarray, name: str) -> Iterator[pa.Re
             np.append(begin, len(doc)).astype(np.int32), pa.array(value[order]))], names=["doc_id", name])
 
 
-def repeated_windows(docs: DataFrame, width: int, group_size: int) -> DataFrame:
-    """``(doc_id, starts)``: first words of the windows that an earlier place repeats."""
+def repeated_passages(docs: DataFrame, width: int, group_size: int) -> DataFrame:
+    """``(doc_id, first, end)``: the word ranges that windows repeated from an earlier
+    place cover, as two arrays."""
     crowded = crowded_prefixes(docs, width, group_size)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(column(batch, "keys").is_valid())
             ids, keys = column(batch, "doc_id").to_numpy(), column(batch, "keys")
             for at, upto, words in word_batches(column(batch, "text"), CHUNK):
                 w = Windows(words, width)
@@ -261,13 +266,30 @@ def repeated_windows(docs: DataFrame, width: int, group_size: int) -> DataFrame:
         high, low, doc, pos = unpack(batches, True)
         _, again = settle(high, low, doc, pos)
         settled = unpack(batches, False)
-        yield from by_document(np.concatenate([doc[again], settled[2]]),
-                               np.concatenate([pos[again], settled[3]]), "starts")
-
-    return (docs.join(shared_keys(docs, width), "doc_id").select("doc_id", "text", "keys")
-            .mapInArrow(send, PARCEL).repartition("route")
-            .mapInArrow(meet, "doc_id long, starts array<int>")
-            .groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts")))
+        doc, pos = np.concatenate([doc[again], settled[2]]), np.concatenate([pos[again], settled[3]])
+        yield from parcels(doc % int(ROUTES), False, None, None, doc, pos)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, _, doc, pos = unpack(list(batches), False)
+        if not len(doc):
+            return
+        order = np.lexsort((pos, doc))
+        doc, pos = doc[order], pos[order].astype(np.int64)
+        # A passage ends where the next window starts after it, or in another document.
+        new = np.append(True, (doc[1:] != doc[:-1]) | (pos[1:] > pos[:-1] + width))
+        begin = np.flatnonzero(new)
+        last = np.append(begin[1:], len(doc)) - 1
+        cuts, _ = runs(doc[begin])
+        edges = np.append(cuts, len(begin)).astype(np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(doc[begin][cuts]), pa.ListArray.from_arrays(edges, pa.array(pos[begin])),
+             pa.ListArray.from_arrays(edges, pa.array(pos[last] + width))], names=["doc_id", "first", "end"])
+
+    # The same left join of the same columns as in remove_repeats, so that the texts are shuffled once.
+    return (docs.join(shared_keys(docs.filter("doc_id IS NOT NULL"), width), "doc_id", "left")
+            .select("doc_id", "text", "keys")
+            .mapInArrow(send, PARCEL).repartition("route").mapInArrow(meet, PARCEL)
+            .repartition("route").mapInArrow(gather, "doc_id long, first array<long>, end array<long>"))
 
 
 def remove_repeats(docs: DataFrame, width: int = 20, group_size: int = 1_000_000,
@@ -278,25 +300,17 @@ def remove_repeats(docs: DataFrame, width: int = 20, group_size: int = 1_000_000
     words whose windows all start earlier too. ``kept_text`` joins the other words by spaces.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    named = rows.filter("doc_id IS NOT NULL")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, starts = column(batch, "doc_id"), column(batch, "starts")
+            ids, first, end = (column(batch, c) for c in ("doc_id", "first", "end"))
             for at, upto, words in word_batches(column(batch, "text")):
                 raw, edges, out = words.data.tobytes(), words.edges.tolist(), []
                 for i, n in enumerate(words.counts.tolist()):
                     kept = raw[edges[i]:edges[i + 1]].split()
-                    spans: list[tuple[int, int]] = []
-                    if (own := starts[at + i]).is_valid:
-                        change = np.zeros(n + 1, np.int64)
-                        s = own.values.to_numpy()
-                        np.add.at(change, s, 1)
-                        np.add.at(change, s + width, -1)
-                        gone = np.append(False, np.cumsum(change)[:-1] > 0)
-                        turn = np.flatnonzero(np.diff(np.append(gone, False)))
-                        spans = list(zip(turn[::2].tolist(), turn[1::2].tolist()))
-                        kept = [w for w, g in zip(kept, gone[1:].tolist()) if not g]
+                    spans = list(zip(first[at + i].as_py() or (), end[at + i].as_py() or ()))
+                    for a, b in reversed(spans):
+                        del kept[a:b]
                     out.append((n, n - len(kept), [{"first": a, "end": b} for a, b in spans],
                                 b" ".join(kept).decode("utf-8", "replace")))
                 n, removed, spans, text = zip(*out)
@@ -305,7 +319,7 @@ def remove_repeats(docs: DataFrame, width: int = 20, group_size: int = 1_000_000
                      pa.array(spans, pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))),
                      pa.array(text, pa.string())], names=["doc_id", "n_words", "n_removed", "repeats", "kept_text"])
 
-    return (rows.join(repeated_windows(named, width, group_size), "doc_id", "left")
-            .select("doc_id", "text", "starts")
+    return (rows.join(repeated_passages(rows, width, group_size), "doc_id", "left")
+            .select("doc_id", "text", "first", "end")
             .mapInArrow(cut, "doc_id long, n_words long, n_removed long, "
                              "repeats array<struct<first:long,end:long>>, kept_text string"))
