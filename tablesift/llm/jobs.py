@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesift.llm import (exact_dedup, language_id, mixing, near_dedup, personal_data, quality,
-                           substring_dedup, token_counts, toxicity)
+from tablesift.llm import (exact_dedup, language_id, mixing, near_dedup, personal_data,
+                           piece_encoding, quality, substring_dedup, token_counts, toxicity)
 from tablesift.session import read_table
 
 
@@ -81,3 +81,8 @@ def language_job(spark: SparkSession, folder: str) -> DataFrame:
     network = language_id.fit(docs.filter(~held_out))
     return (language_id.identify(docs, network)
             .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
+
+
+def piece_encoding_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as SentencePiece ids, and whether they decode to its text."""
+    return piece_encoding.encode(read_table(spark, folder, "documents"), piece_encoding.read_model())

@@ -44,7 +44,7 @@ def targets_by_weight(sizes: Sequence[float], weights: Sequence[float], most: fl
                 out[i] = total * weights[i] / weight
             break
         for i in full:
-            out[i] = most * sizes[i]
+            out[i] = float(most * sizes[i])
         total -= sum(out[i] for i in full)
         open_ = [i for i in open_ if i not in set(full)]
     return out

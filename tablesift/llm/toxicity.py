@@ -33,6 +33,8 @@ STEM = 5
 #: Score of a word that is not telling; passages end where such words prevail.
 OTHER = -0.05
 
+SEGMENTS = "array<struct<first:long,end:long,surprise:double>>"
+
 
 @dataclass
 class ToxicityModel:
@@ -223,16 +225,12 @@ def _calibrate(model: ToxicityModel, sample: DataFrame) -> None:
     model.slope, model.offset = max(float(w[0]), 1e-3), float(w[1])
 
 
-def score(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``toxicity`` (0 to 1) and ``toxic_segments``, the word ranges
-    of significant passages with their surprise."""
-    if model is None:
-        return docs.select("*", F.lit(0.0).alias("toxicity"),
-                           F.lit(None).cast("array<struct<first:long,end:long,surprise:double>>").alias("toxic_segments"))
+def _judged(docs: DataFrame, model: ToxicityModel, text_col: str) -> DataFrame:
+    """``docs`` with the column ``__judged`` of score and significant segments."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     segment = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64()), ("surprise", pa.float64())]))
 
-    @F.arrow_udf("struct<toxicity:double,segments:array<struct<first:long,end:long,surprise:double>>>")
+    @F.arrow_udf(f"struct<toxicity:double,segments:{SEGMENTS}>")
     def judge(texts: pa.Array) -> pa.Array:
         p, segments = [np.empty(0)], []
         for _, _, words in word_batches(texts, lower=True):
@@ -242,6 +240,22 @@ def score(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text")
         return pa.StructArray.from_arrays([pa.array(np.concatenate(p)), pa.array(segments, segment)],
                                           names=["toxicity", "segments"])
 
-    judged = docs.withColumn("__judged", judge(F.col(text_col)))
-    return judged.select(*[F.col(f"`{c}`") for c in docs.columns], F.col("__judged.toxicity").alias("toxicity"),
-                         F.col("__judged.segments").alias("toxic_segments"))
+    return docs.withColumn("__judged", judge(F.col(text_col)))
+
+
+def score(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``toxicity`` (0 to 1) and ``toxic_segments``, the word ranges
+    of significant passages with their surprise."""
+    if model is None:
+        return docs.select("*", F.lit(0.0).alias("toxicity"), F.lit(None).cast(SEGMENTS).alias("toxic_segments"))
+    return _judged(docs, model, text_col).select(
+        *[F.col(f"`{c}`") for c in docs.columns], F.col("__judged.toxicity").alias("toxicity"),
+        F.col("__judged.segments").alias("toxic_segments"))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel | None, limit: float = 0.5,
+               text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows that score ``limit`` or more."""
+    if model is None:
+        return docs
+    return _judged(docs, model, text_col).filter(F.col("__judged.toxicity") < limit).drop("__judged")
