@@ -4,16 +4,17 @@ A document is the set of its distinct word shingles. Two documents are linked
 when their sets' Jaccard similarity reaches a threshold, and linked documents
 form components.
 
-1. Each set is reduced to minima of 128 hash functions. Groups of four minima
-   are band keys; of every minimum only the low two bits are kept, packed into
-   four longs.
+1. Each set is reduced to minima of 512 hash functions. Groups of four of the first
+   128 minima are band keys; of every minimum only the low two bits are kept,
+   packed into longs.
 2. Documents with equal sets are one node from here on, so groups of copies of
    any size cost one node.
-3. Each band bucket links its members to its smallest member only. Candidates
-   whose packed bits agree too little, after correcting for bits that agree by
-   chance, are dropped; the rest are confirmed on their full sets.
-4. Where a bucket's members still lie in different components, pairs across
-   those components are tried too. Pairs inside one component need no test, so a
+3. Each band bucket links its members to one of them only, the one that shares buckets
+   with most others, as the original of many copies does. Candidates whose packed
+   bits agree too little, after correcting for bits that agree by chance, are dropped;
+   the rest are confirmed on their full sets.
+4. Members that still lie in another component than the one their bucket gathered
+   around are tried with all members of other components. Pairs inside one component need no test, so a
    large group of near copies never expands into all its pairs.
 
 A pair at similarity 0.8 shares no band with a probability of 5e-8, and the bit
@@ -37,12 +38,13 @@ from tablesift.llm.text import WordBatch, column, mix64, small, stored, word_bat
 from tablesift.operators.dbscan import connected_components
 
 BANDS, ROWS = 32, 4
-#: Estimated similarity below which a candidate is dropped, under the threshold.
-MARGIN = 0.2
+HASHES = 512
+#: How far below the threshold an estimate may lie; its standard deviation is 0.02.
+MARGIN = 0.1
 
 _random = np.random.default_rng(20240301)
-_SCALE = (_random.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) << np.uint32(1)) | np.uint32(1)
-_SHIFT = _random.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
+_SCALE = (_random.integers(0, 2**31, HASHES, dtype=np.uint32) << np.uint32(1)) | np.uint32(1)
+_SHIFT = _random.integers(0, 2**32, HASHES, dtype=np.uint32)
 _SEED = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -101,7 +103,7 @@ def signatures(docs: DataFrame, width: int, id_col: str, text_col: str) -> DataF
                 full = np.flatnonzero(n)
                 sums = np.zeros((2, len(n)), np.uint64)
                 bands = np.zeros((len(n), BANDS), np.uint64)
-                bits = np.zeros((len(n), 4), np.uint64)
+                bits = np.zeros((len(n), HASHES // 32), np.uint64)
                 if len(full):
                     cuts = np.append(edges[:-1][full], edges[-1])
                     for row, seed in enumerate((0, 1)):
@@ -109,15 +111,15 @@ def signatures(docs: DataFrame, width: int, id_col: str, text_col: str) -> DataF
                     low = minima(keys, cuts).astype(np.uint64)
                     band = np.arange(BANDS, dtype=np.uint64)[:, None] + np.zeros((1, len(full)), np.uint64)
                     for k in range(ROWS):
-                        band = mix64(band * _SEED + low.reshape(BANDS, ROWS, -1)[:, k])
+                        band = mix64(band * _SEED + low[:BANDS * ROWS].reshape(BANDS, ROWS, -1)[:, k])
                     bands[full] = band.T
                     bits[full] = np.bitwise_or.reduce(
-                        (low.reshape(4, 32, -1) & np.uint64(3)) << place, axis=1).T
+                        (low.reshape(-1, 32, len(full)) & np.uint64(3)) << place, axis=1).T
                 long = lambda x: pa.array(np.ascontiguousarray(x).ravel().view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(at, upto - at), pa.array(n.astype(np.int64)), long(sums[0]), long(sums[1]),
                      pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32) * BANDS, long(bands)),
-                     pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32) * 4, long(bits))],
+                     pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32) * (HASHES // 32), long(bits))],
                     names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits"])
 
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -129,16 +131,15 @@ def estimate(a: str, b: str) -> F.Column:
     """Jaccard similarity estimated from two packed signatures: minima whose
     kept bits agree, corrected for the quarter that agrees by chance."""
     differ = None
-    for k in range(4):
+    for k in range(HASHES // 32):
         x = F.col(a)[k].bitwiseXOR(F.col(b)[k])
         x = x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555))
         differ = F.bit_count(x) if differ is None else differ + F.bit_count(x)
-    return 1 - differ / F.lit(BANDS * ROWS * 0.75)
+    return 1 - differ / F.lit(HASHES * 0.75)
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int,
-            id_col: str, text_col: str) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are at least ``percent`` similar."""
+def full_sets(docs: DataFrame, needed: DataFrame, width: int, id_col: str, text_col: str) -> DataFrame:
+    """``(doc_id, keys)``: the shingle sets of the documents whose ids ``needed`` lists as ``__id``."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = column(batch, "doc_id")
@@ -149,11 +150,14 @@ def confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int,
                      pa.ListArray.from_arrays(edges.astype(np.int32), pa.array(keys.view(np.int64)))],
                     names=["doc_id", "keys"])
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("__id")).distinct()
     sets = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
             .join(small(needed, 1_000_000), F.col("doc_id") == F.col("__id"), "left_semi")
             .mapInArrow(collect, "doc_id long, keys array<long>"))
-    sets = stored(sets, "shingle-sets")
+    return stored(sets, "shingle-sets")
+
+
+def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose full shingle sets are at least ``percent`` similar."""
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("keys").alias("ka")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("keys").alias("kb")), "b"))
     common = F.size(F.array_intersect("ka", "kb"))
@@ -171,34 +175,44 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     sets = stored(linkable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node")), "equal-sets")
     nodes = linkable.join(sets.select(F.col("node").alias("doc_id"), "set_a", "set_b"),
                           ["doc_id", "set_a", "set_b"]).select(F.col("doc_id").alias("node"), "bands", "bits")
-    members = nodes.select("node", F.explode("bands").alias("key"))
-    crowded = (members.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most"))
-               .filter("least < most").drop("most"))
+    members = nodes.select("node", F.posexplode("bands").alias("band", "key"))
+    crowded = members.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     shared = stored(members.join(crowded, "key"), "band-buckets")
-    bits = nodes.join(shared.select("node").distinct(), "node", "left_semi").select("node", "bits")
-    bits = stored(bits.dropDuplicates(["node"]), "packed-bits")
-    bits_a = bits.select(F.col("node").alias("a"), F.col("bits").alias("bits_a"))
-    bits_b = bits.select(F.col("node").alias("b"), F.col("bits").alias("bits_b"))
+    sketches = stored(shared.groupBy("node").agg(F.sum("n").alias("met")).join(nodes, "node")
+                      .dropDuplicates(["node"]), "sketches")
+    hubs = stored(shared.join(sketches.select("node", "met"), "node").groupBy("key")
+                  .agg(F.max_by("node", F.struct("met", -F.col("node"))).alias("hub")), "hubs")
+    star = stored(shared.join(hubs, "key").filter("node <> hub")
+                  .select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct(), "star")
+    side = lambda x: sketches.select(F.col("node").alias(x), F.col("bits").alias(f"bits_{x}"),
+                                     F.col("bands").alias(f"bands_{x}"))
     alike = estimate("bits_a", "bits_b") >= percent / 100 - MARGIN
-
-    star = (shared.filter("node <> least").select(F.col("least").alias("a"), F.col("node").alias("b"))
-            .distinct().join(bits_a, "a").join(bits_b, "b").filter(alike).select("a", "b"))
-    links = stored(confirm(stored(star, "star-pairs"), docs, width, percent, id_col, text_col), "links")
+    near = star.join(side("a").drop("bands_a"), "a").join(side("b").drop("bands_b"), "b").filter(alike).select("a", "b")
+    near = stored(near, "star-pairs")
+    needed = near.select(F.explode(F.array("a", "b")).alias("__id")).distinct()
+    links = stored(confirm(near, full_sets(docs, needed, width, id_col, text_col), percent), "links")
     labels = _components(links)
 
-    # Buckets whose members are not all in one component yet.
-    placed = (shared.join(labels, "node", "left")
-              .select("key", "node", F.coalesce("label", "node").alias("label")))
-    mixed = (placed.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y"))
-             .filter("x < y").select("key"))
-    open_ = stored(placed.join(mixed, "key").join(bits, "node"), "open-buckets")
-    a = open_.select("key", F.col("node").alias("a"), F.col("label").alias("la"), F.col("bits").alias("bits_a"))
-    b = open_.select("key", F.col("node").alias("b"), F.col("label").alias("lb"), F.col("bits").alias("bits_b"))
-    rest = (a.join(b, (a["key"] == b["key"]) & (F.col("la") < F.col("lb")) & alike)
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    rest = stored(rest.join(star_tested(shared), ["a", "b"], "left_anti"), "cross-pairs")
+    # Strays lie in another component than their bucket's hub. They are tried with all
+    # other components of the bucket, each pair in the first band that it shares.
+    of_hub = (hubs.join(labels.select(F.col("node").alias("hub"), F.col("label").alias("main")), "hub", "left")
+              .select("key", F.coalesce("main", "hub").alias("main")))
+    placed = stored(shared.join(labels, "node", "left").join(of_hub, "key").select(
+        "key", "band", "node", F.coalesce("label", "node").alias("label"), "main"), "placed")
+    strays = placed.filter("label <> main")
+    met = placed.join(strays.select("key").distinct(), "key", "left_semi")
+    a = strays.select("key", "band", F.col("node").alias("a"), F.col("label").alias("la")).join(side("a"), "a")
+    b = met.select(F.col("key").alias("key_b"), F.col("node").alias("b"), F.col("label").alias("lb"),
+                   "main").join(side("b"), "b")
+    first_shared = F.array_position(F.zip_with("bands_a", "bands_b", lambda x, y: x == y), True) - 1
+    rest = (a.join(b, (F.col("key") == F.col("key_b")) & (F.col("la") != F.col("lb"))
+                   & ((F.col("lb") == F.col("main")) | (F.col("a") < F.col("b")))
+                   & alike & (first_shared == F.col("band")))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    rest = stored(rest.join(star, ["a", "b"], "left_anti"), "cross-pairs")
     if rest.limit(1).count():
-        more = confirm(rest, docs, width, percent, id_col, text_col)
+        needed = rest.select(F.explode(F.array("a", "b")).alias("__id")).distinct()
+        more = confirm(rest, full_sets(docs, needed, width, id_col, text_col), percent)
         labels = _components(stored(links.unionByName(more), "all-links"))
 
     named = (sets.join(labels, "node", "left")
@@ -209,11 +223,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
                 F.col("doc_id").isNotNull(), F.col("component"))).otherwise(F.col("doc_id")).alias("component_id")))
 
 
-def star_tested(shared: DataFrame) -> DataFrame:
-    """Pairs of a bucket's smallest member with another, all tried already."""
-    return shared.filter("node <> least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
-
-
 def _components(links: DataFrame) -> DataFrame:
     edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
     return connected_components(edges, edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct())
