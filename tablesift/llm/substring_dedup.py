@@ -38,8 +38,6 @@ from tablesift.llm.text import WordBatch, column, mix64, word_batches
 
 CHUNK = 8 << 20
 SLOTS = 1 << 16
-#: Parts that suffix groups are dealt to; the number of tasks at most.
-ROUTES = np.uint64(4096)
 _SEED = np.uint64(0x9E3779B97F4A7C15)
 _LAST = np.uint64(2**64 - 1)
 #: Rows between tasks: arrays of suffix hashes (or sifting keys), ids and positions.
@@ -180,8 +178,15 @@ def settle(high: np.ndarray, low: np.ndarray, doc: np.ndarray, pos: np.ndarray)
     return first, order[again]
 
 
+def route_count(docs: DataFrame) -> int:
+    """Parts that suffixes and documents are dealt to: enough for every shuffle partition."""
+    return max(512, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def shared_keys(docs: DataFrame, width: int) -> DataFrame:
     """``(doc_id, keys)``: each document's representatives that occur twice or more."""
+    routes = route_count(docs)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = column(batch, "doc_id").to_numpy()
@@ -194,7 +199,7 @@ def shared_keys(docs: DataFrame, width: int) -> DataFrame:
                 begin, run = runs(key)
                 # Two places are enough to show the others' tasks that a key is shared.
                 rest = np.arange(len(key)) - begin[run] >= 2
-                route = (mix64(key) % ROUTES).astype(np.int64)
+                route = (mix64(key) % np.uint64(routes)).astype(np.int64)
                 yield from parcels(route[~rest], True, key[~rest], None, doc[~rest], None)
                 yield from parcels(route[rest], False, key[rest], None, doc[rest], None)
 
@@ -209,7 +214,7 @@ def shared_keys(docs: DataFrame, width: int) -> DataFrame:
             key, doc = key[twice], doc[twice]
         settled = unpack(batches, False)
         key, doc = np.concatenate([key, settled[0]]), np.concatenate([doc, settled[2]])
-        yield from parcels(doc % int(ROUTES), False, key, None, doc, None)
+        yield from parcels(doc % routes, False, key, None, doc, None)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, _, doc, _ = unpack(list(batches), False)
@@ -233,7 +238,7 @@ def by_document(doc: np.ndarray, value: np.ndarray, name: str) -> Iterator[pa.Re
 def repeated_passages(docs: DataFrame, width: int, group_size: int) -> DataFrame:
     """``(doc_id, first, end)``: the word ranges that windows repeated from an earlier
     place cover, as two arrays."""
-    crowded = crowded_prefixes(docs, width, group_size)
+    crowded, routes = crowded_prefixes(docs, width, group_size), route_count(docs)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -258,8 +263,8 @@ def repeated_passages(docs: DataFrame, width: int, group_size: int) -> DataFrame
                     group[open_] = p[open_]
                     if k < 3:
                         open_ &= crowded[k][(p % np.uint64(SLOTS)).astype(np.int64)]
-                yield from parcels((group % ROUTES).astype(np.int64), True, high, low, doc[first], pos[first])
-                yield from parcels(doc[again] % int(ROUTES), False, None, None, doc[again], pos[again])
+                yield from parcels((group % np.uint64(routes)).astype(np.int64), True, high, low, doc[first], pos[first])
+                yield from parcels(doc[again] % routes, False, None, None, doc[again], pos[again])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
@@ -267,7 +272,7 @@ def repeated_passages(docs: DataFrame, width: int, group_size: int) -> DataFrame
         _, again = settle(high, low, doc, pos)
         settled = unpack(batches, False)
         doc, pos = np.concatenate([doc[again], settled[2]]), np.concatenate([pos[again], settled[3]])
-        yield from parcels(doc % int(ROUTES), False, None, None, doc, pos)
+        yield from parcels(doc % routes, False, None, None, doc, pos)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, _, doc, pos = unpack(list(batches), False)
