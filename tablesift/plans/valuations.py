@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesift.functions.missing import is_missing_text
+from tablesift.functions.missing import is_missing_text, is_numeric_text
 from tablesift.operators.encoding import (
     EncoderPlan,
     approx_classify_columns,
@@ -257,3 +257,53 @@ def latest_valuation_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     target = work_path(spark, "latest-valuation")
     out = upsert_yearly_files(kept_lines(spark, folder), target)
     return out.select(*LATEST_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Missing patterns, encoder drift
+
+
+def missing_patterns(lines: DataFrame) -> DataFrame:
+    """``(missing_columns, n_missing, n_rows)``: which fields are missing together.
+    Lines are counted by pattern, so only distinct patterns are shuffled."""
+    names = fields_of(lines)
+    gone = F.filter(F.array(*[F.when(is_missing_text(c), F.lit(c)) for c in names]),
+                    lambda c: c.isNotNull())
+    return (lines.select(F.array_join(gone, ",").alias("missing_columns"),
+                         F.size(gone).cast("int").alias("n_missing"))
+            .groupBy("missing_columns", "n_missing").agg(F.count(F.lit(1)).alias("n_rows")))
+
+
+def missing_patterns_job(spark: SparkSession, folder: str) -> DataFrame:
+    return missing_patterns(kept_lines(spark, folder))
+
+
+def encoder_drift(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``(column, fitted_action, new_action, n_unseen)``: each field's role by the old
+    and by the new lines, and the new cells that an encoder fitted on the old cannot
+    represent: text in a numeric field, or a level it has not met."""
+    names = fields_of(old)
+    fitted = classify_columns(old, names).select("column", F.col("action").alias("fitted_action"))
+    fresh = classify_columns(new, names).select("column", F.col("action").alias("new_action"))
+    fitted = materialize(fitted)
+    action = {r.column: r.fitted_action for r in fitted.collect()}
+    numeric = [c for c in names if action.get(c) == "numeric"]
+    levels = [c for c in names if action.get(c) == "one_hot"]
+    text = [F.count_if(~is_missing_text(c) & ~F.coalesce(is_numeric_text(c), F.lit(False))).alias(c)
+            for c in numeric]
+    # A one-hot field has at most 100 levels, so its old levels fit in an expression.
+    level = lambda c: F.when(is_missing_text(c), F.lit("")).otherwise(F.col(c))
+    known = (old.agg(*[F.collect_set(level(c)).alias(c) for c in levels]).first().asDict()
+             if levels else {})
+    unseen = [F.count_if(~level(c).isin(known[c]) if known[c] else F.lit(True)).alias(c) for c in levels]
+    counts = (new.agg(*text, *unseen).unpivot([], numeric + levels, "column", "n_unseen")
+              if numeric or levels else old.sparkSession.createDataFrame([], "column string, n_unseen long"))
+    return (fitted.join(fresh, "column").join(counts, "column", "left")
+            .select("column", "fitted_action", "new_action", "n_unseen"))
+
+
+def encoder_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Drift of the 2024 lines from those of fiscal years 2021 to 2023."""
+    lines = kept_lines(spark, folder).withColumn("_fy", fiscal_year())
+    return encoder_drift(lines.filter(F.col("_fy").between(2021, 2023)).drop("_fy"),
+                         lines.filter(F.col("_fy") == 2024).drop("_fy"))

@@ -32,7 +32,7 @@ from tablesift.operators.neighbors import (
 )
 from tablesift.operators.profiles import drop_zero_rows, fill_missing, missing_profile
 from tablesift.operators.results import preview, scored_view, top_n, top_n_per_group
-from tablesift.session import materialize, read_table
+from tablesift.session import materialize, read_table, work_path
 
 # The six measurements of a reading, in feature order.
 MEASURES = ["depth_ft", "water_level_ft", "temperature_c", "conductivity_us_cm", "ph",
@@ -316,6 +316,19 @@ def per_well_lof_job(spark: SparkSession, folder: str) -> DataFrame:
     return top.select("well_id", F.col("id").alias("reading_id"), "rank", "lof")
 
 
+def per_well_kdistance_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per well, the three readings farthest from their 5th nearest reading of
+    that well. Wells with 5 or fewer readings are skipped; one search serves all."""
+    pts = _points(spark, folder)
+    sizes = pts.groupBy("well_id").agg(F.count(F.lit(1)).alias("_n"))
+    big = pts.join(sizes.filter(F.col("_n") > K_DIST).select("well_id"), "well_id", "left_semi")
+    sep = with_group_separation(big.select("id", *[f"x{i}" for i in range(len(MEASURES))],
+                                           "well_id"), "well_id").drop("well_id")
+    scores = k_distance(knn(sep, K_DIST)).join(pts.select("id", "well_id"), "id")
+    top = top_n_per_group(scores, "well_id", "k_distance", 3, "id")
+    return top.select("well_id", F.col("id").alias("reading_id"), "rank", "k_distance")
+
+
 def approx_kdistance_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quantiles of the 5-NN distance, for choosing an outlier cut-off.
 
@@ -375,3 +388,40 @@ def dbscan_noise_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def dbscan_outlier_count_job(spark: SparkSession, folder: str) -> DataFrame:
     return dbscan_noise(spark, folder).agg(F.count(F.lit(1)).alias("n_outliers"))
+
+
+# ---------------------------------------------------------------------------
+# Clean readings
+
+#: Value that sensors report in place of a measurement they could not take.
+SENTINEL = -9999.0
+
+
+def clean_readings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the readings, one row each, into clean ones and ``(reading_id,
+    well_id, read_at, reason)`` of the rejected: a measurement is missing or the
+    sentinel, all are zero, or DBSCAN over the others makes the reading noise."""
+    one = dedup_readings(raw.select(*[c for c in READING_COLUMNS if c != "status"]))
+    missing = zero = None
+    for m in MEASURES:
+        gone = is_missing_number(F.col(m)) | (F.col(m) == SENTINEL)
+        missing = gone if missing is None else missing | gone
+        zero = F.col(m) == 0 if zero is None else zero & (F.col(m) == 0)
+    one = materialize(one.withColumn("reason", F.when(missing, "missing").when(zero, "zero")))
+    points = to_points(one.filter("reason IS NULL"), "reading_id", MEASURES)
+    noise = materialize(dbscan_ops.noise_points(materialize(points), EPS, MIN_SAMPLES)
+                        .select(F.col("id").alias("reading_id"), F.lit("outlier").alias("noise")))
+    judged = (one.join(noise, "reading_id", "left")
+              .withColumn("reason", F.coalesce("reason", "noise")))
+    return (judged.filter("reason IS NULL").select("reading_id", "well_id", "read_at", *MEASURES),
+            judged.filter("reason IS NOT NULL").select("reading_id", "well_id", "read_at", "reason"))
+
+
+def clean_readings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clean readings and, beside them, the rejected ones with their
+    reason; return the clean ones."""
+    clean, rejected = clean_readings(readings(spark, folder))
+    base = work_path(spark, "clean-readings")
+    clean.write.parquet(f"{base}/clean")
+    rejected.write.parquet(f"{base}/rejected")
+    return spark.read.parquet(f"{base}/clean")
