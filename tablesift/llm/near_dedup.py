@@ -4,7 +4,7 @@ A document is the set of its distinct word shingles. Two documents are linked
 when their sets' Jaccard similarity reaches a threshold, and linked documents
 form components.
 
-1. Each set is reduced to minima of 512 hash functions. Groups of four of the first
+1. Each set is reduced to minima of 1024 hash functions. Groups of four of the first
    128 minima are band keys; of every minimum only the low two bits are kept,
    packed into longs.
 2. Documents with equal sets are one node from here on, so groups of copies of
@@ -38,9 +38,9 @@ from tablesift.llm.text import WordBatch, column, mix64, small, stored, word_bat
 from tablesift.operators.dbscan import connected_components
 
 BANDS, ROWS = 32, 4
-HASHES = 512
-#: How far below the threshold an estimate may lie; its standard deviation is 0.02.
-MARGIN = 0.1
+HASHES = 1024
+#: How far below the threshold an estimate may lie; its standard deviation is 0.015.
+MARGIN = 0.07
 
 _random = np.random.default_rng(20240301)
 _SCALE = (_random.integers(0, 2**31, HASHES, dtype=np.uint32) << np.uint32(1)) | np.uint32(1)
