@@ -6,13 +6,15 @@ form components.
 
 1. Each set is reduced to minima of 1024 hash functions. Groups of four of the first
    128 minima are band keys; of every minimum only the low two bits are kept,
-   packed into longs.
+   packed into longs. Each set also gets a parity sketch: 2048 cells, each telling
+   whether an odd number of shingles falls into it.
 2. Documents with equal sets are one node from here on, so groups of copies of
    any size cost one node.
 3. Each band bucket links its members to one of them only, the one that shares buckets
    with most others, as the original of many copies does. Candidates whose packed
-   bits agree too little, after correcting for bits that agree by chance, are dropped;
-   the rest are confirmed on their full sets.
+   bits agree too little, after correcting for bits that agree by chance, are dropped,
+   as are those whose parity sketches differ in more cells than the sets of a linked pair
+   can differ in shingles, which loses no link. The rest are confirmed on their full sets.
 4. Members that still lie in another component than the one their bucket gathered
    around are tried with all members of other components. Pairs inside one component need no test, so a
    large group of near copies never expands into all its pairs.
@@ -39,6 +41,8 @@ from tablesift.operators.dbscan import connected_components
 
 BANDS, ROWS = 32, 4
 HASHES = 1024
+#: Longs of a parity sketch, 64 cells each; must be a power of two.
+PARITY_LONGS = 32
 #: How far below the threshold an estimate may lie; its standard deviation is 0.015.
 MARGIN = 0.07
 
@@ -90,9 +94,18 @@ def minima(keys: np.ndarray, edges: np.ndarray, block: int = 1 << 15) -> np.ndar
     return out
 
 
+def parities(keys: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The parity sketch of each non-empty set: (set, long). Two sketches differ in at
+    most as many cells as the sets differ in elements."""
+    bit = np.uint64(1) << (keys & np.uint64(63))
+    place = (keys >> np.uint64(6)) & np.uint64(PARITY_LONGS - 1)
+    return np.stack([np.bitwise_xor.reduceat(np.where(place == np.uint64(k), bit, np.uint64(0)), edges[:-1])
+                     for k in range(PARITY_LONGS)], axis=1)
+
+
 def signatures(docs: DataFrame, width: int, id_col: str, text_col: str) -> DataFrame:
-    """``(doc_id, n_shingles, set_a, set_b, bands, bits)`` for every row. Equal
-    ``set_a, set_b`` mean equal sets."""
+    """``(doc_id, n_shingles, set_a, set_b, bands, bits, parity)`` for every row.
+    Equal ``set_a, set_b`` mean equal sets."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = (2 * np.arange(32, dtype=np.uint64))[None, :, None]
         for batch in batches:
@@ -104,10 +117,12 @@ def signatures(docs: DataFrame, width: int, id_col: str, text_col: str) -> DataF
                 sums = np.zeros((2, len(n)), np.uint64)
                 bands = np.zeros((len(n), BANDS), np.uint64)
                 bits = np.zeros((len(n), HASHES // 32), np.uint64)
+                parity = np.zeros((len(n), PARITY_LONGS), np.uint64)
                 if len(full):
                     cuts = np.append(edges[:-1][full], edges[-1])
                     for row, seed in enumerate((0, 1)):
                         sums[row, full] = np.add.reduceat(mix64(keys + np.uint64(seed)), cuts[:-1])
+                    parity[full] = parities(keys, cuts)
                     low = minima(keys, cuts).astype(np.uint64)
                     band = np.arange(BANDS, dtype=np.uint64)[:, None] + np.zeros((1, len(full)), np.uint64)
                     for k in range(ROWS):
@@ -116,15 +131,16 @@ def signatures(docs: DataFrame, width: int, id_col: str, text_col: str) -> DataF
                     bits[full] = np.bitwise_or.reduce(
                         (low.reshape(-1, 32, len(full)) & np.uint64(3)) << place, axis=1).T
                 long = lambda x: pa.array(np.ascontiguousarray(x).ravel().view(np.int64))
+                lists = lambda x: pa.ListArray.from_arrays(
+                    np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], long(x))
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(at, upto - at), pa.array(n.astype(np.int64)), long(sums[0]), long(sums[1]),
-                     pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32) * BANDS, long(bands)),
-                     pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32) * (HASHES // 32), long(bits))],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits"])
+                     lists(bands), lists(bits), lists(parity)],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits", "parity"])
 
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
             .mapInArrow(sign, "doc_id long, n_shingles long, set_a long, set_b long, "
-                              "bands array<long>, bits array<long>"))
+                              "bands array<long>, bits array<long>, parity array<long>"))
 
 
 def estimate(a: str, b: str) -> F.Column:
@@ -138,6 +154,14 @@ def estimate(a: str, b: str) -> F.Column:
     return 1 - differ / F.lit(HASHES * 0.75)
 
 
+def may_reach(percent: int) -> F.Column:
+    """Whether sets ``a`` and ``b`` can be ``percent`` similar: their parity sketches
+    differ in no more cells than such sets can in shingles."""
+    differ = sum((F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k]))
+                  for k in range(PARITY_LONGS)), F.lit(0))
+    return differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+
+
 def full_sets(docs: DataFrame, needed: DataFrame, width: int, id_col: str, text_col: str) -> DataFrame:
     """``(doc_id, keys)``: the shingle sets of the documents whose ids ``needed`` lists as ``__id``."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +198,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     linkable = signed.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = stored(linkable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node")), "equal-sets")
     nodes = linkable.join(sets.select(F.col("node").alias("doc_id"), "set_a", "set_b"),
-                          ["doc_id", "set_a", "set_b"]).select(F.col("doc_id").alias("node"), "bands", "bits")
+                          ["doc_id", "set_a", "set_b"]).select(
+                              F.col("doc_id").alias("node"), "n_shingles", "bands", "bits", "parity")
     members = nodes.select("node", F.posexplode("bands").alias("band", "key"))
     crowded = members.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     shared = stored(members.join(crowded, "key"), "band-buckets")
@@ -184,9 +209,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
                   .agg(F.max_by("node", F.struct("met", -F.col("node"))).alias("hub")), "hubs")
     star = stored(shared.join(hubs, "key").filter("node <> hub")
                   .select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct(), "star")
-    side = lambda x: sketches.select(F.col("node").alias(x), F.col("bits").alias(f"bits_{x}"),
-                                     F.col("bands").alias(f"bands_{x}"))
-    alike = estimate("bits_a", "bits_b") >= percent / 100 - MARGIN
+    side = lambda x: sketches.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), *[
+        F.col(name).alias(f"{name}_{x}") for name in ("bits", "bands", "parity")])
+    alike = may_reach(percent) & (estimate("bits_a", "bits_b") >= percent / 100 - MARGIN)
     near = star.join(side("a").drop("bands_a"), "a").join(side("b").drop("bands_b"), "b").filter(alike).select("a", "b")
     near = stored(near, "star-pairs")
     needed = near.select(F.explode(F.array("a", "b")).alias("__id")).distinct()

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,6 +97,16 @@ def test_near_copies(docs, texts, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+@pytest.mark.parametrize("size", [1, 150, 20_000])
+def test_parity_sketches_never_differ_more_than_their_sets(size):
+    rng = np.random.default_rng(size)
+    a, b = (np.unique(rng.integers(0, 2**64, size, dtype=np.uint64)) for _ in range(2))
+    b[:size * 9 // 10] = a[:size * 9 // 10]
+    sketch = near_dedup.parities(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]))
+    differ = sum(int(x).bit_count() for x in sketch[0] ^ sketch[1])
+    assert 0 < differ <= len(set(a.tolist()) ^ set(b.tolist()))
+
+
 @pytest.mark.parametrize("group_size", [1, 1_000_000])
 def test_repeated_passages(docs, texts, nothing, group_size):
     seen, want = set(), {}
