@@ -58,7 +58,8 @@ def balance(sizes: DataFrame, targets: dict, steps: int = 50) -> dict:
     for _ in range(steps):
         known = spark.createDataFrame([(s, v) for s, v in tilt.items()], "k string, tilt double")
         sums = (sizes.join(F.broadcast(known), sizes["source"].eqNullSafe(F.col("k")))
-                .groupBy("k").agg(F.sum(F.col("size") * F.exp("tilt")).alias("words")).collect())
+                .groupBy("k").agg((F.sum("size") * F.exp(F.max("tilt"))).alias("words")).collect())
+        # Whole sizes are summed before tilting, so the order of rows cannot change a rate.
         # The dual's gradient is words - target and its Hessian is diagonal: words.
         worst = 0.0
         for r in sums:
