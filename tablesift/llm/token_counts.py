@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,9 +27,10 @@ SCHEMA = "doc_id long, n_words long, n_tokens long, n_unknown long"
 
 
 class PieceCounter:
-    """The automaton. ``initial`` pieces start a word, ``inner`` ones continue it."""
+    """The automaton. ``initial`` pieces start a word, ``inner`` ones continue it. An empty
+    initial piece stands for a token of its own that goes before a word's first inner piece."""
 
-    def __init__(self, initial: Iterable[str], inner: Iterable[str]):
+    def __init__(self, initial: Collection[str], inner: Iterable[str]):
         # Node 0 is the start of a word, node 1 the start of a continuation.
         self.next: list[dict[str, int]] = [{}, {}]
         ends = [False, False]
@@ -47,6 +48,8 @@ class PieceCounter:
                     ends[node] = True
         self.fail: list[int | None] = [None] * len(self.next)
         self.pops = [0] * len(self.next)
+        if "" in initial:
+            self.fail[0], self.pops[0] = 1, 1
         self._link(ends)
 
     def _link(self, ends: list[bool]) -> None:
@@ -89,14 +92,15 @@ class PieceCounter:
 
 def read_pieces(path: str | None = None) -> tuple[list[str], list[str]]:
     """Word-initial and continuation pieces of a SentencePiece model file, by
-    default ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names."""
+    default ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names. The
+    bare word mark is the empty word-initial piece."""
     import sentencepiece
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())
               if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
     mark = "▁"
-    return ([p[1:] for p in pieces if p.startswith(mark) and mark not in p[1:] and len(p) > 1],
+    return ([p[1:] for p in pieces if p.startswith(mark) and mark not in p[1:]],
             [p for p in pieces if mark not in p])
 
 

@@ -3,6 +3,7 @@ words, NULL and empty texts, copies, near copies, one long text and repeated row
 
 import collections
 import hashlib
+import os
 import random
 import re
 
@@ -147,19 +148,33 @@ def test_line_quality(docs, texts, nothing):
     assert quality.clean_lines(nothing).count() == 0
 
 
-def test_token_counts_are_greedy(docs, texts):
-    initial, inner = ["a", "ab", "abc", "d", "é"], ["a", "b", "c", "cd", "d", "de", "bcde"]
+def _greedy(word, initial, inner):
+    """Tokens of a word by trying every length; 0 if the pieces cannot cover it."""
+    n = at = 0
+    pieces = initial
+    while at < len(word):
+        size = max((k for k in range(len(word) - at + 1) if word[at:at + k] in pieces), default=None)
+        if size is None:
+            return 0
+        n, at, pieces = n + 1, at + size, inner
+    return n
 
-    def greedy(word):
-        n, at = 0, 0
-        while at < len(word):
-            size = max((len(p) for p in (inner if at else initial) if word.startswith(p, at)), default=0)
-            if not size:
-                return 1
-            n, at = n + 1, at + size
-        return n
+
+@pytest.mark.parametrize("bare", [[], [""]])
+def test_token_counts_are_greedy(docs, texts, bare):
+    initial, inner = ["a", "ab", "abc", "d", "é", *bare], ["a", "b", "c", "cd", "d", "de", "bcde"]
     for r in token_counts.count_tokens(docs, (initial, inner)).collect():
-        assert r.n_tokens == sum(map(greedy, WORD.findall(texts[r.doc_id] or "")))
+        assert r.n_tokens == sum(_greedy(w, initial, inner) or 1 for w in WORD.findall(texts[r.doc_id] or ""))
+
+
+def test_words_without_an_initial_piece_are_split():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    pieces = token_counts.read_pieces()
+    automaton, (initial, inner) = token_counts.PieceCounter(*pieces), map(set, pieces)
+    for word in ("4785380592391139", "ñandú", "ça", "être", "word", "tokens"):
+        assert automaton.count(word) == _greedy(word, initial, inner) > 0
+    assert automaton.count("4785380592391139") > 1
 
 
 def test_pieces_decode_to_the_text(docs, texts):
