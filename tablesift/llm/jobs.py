@@ -55,7 +55,7 @@ def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_quality_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Line-first quality counts and verdict for every document."""
+    """Every document without its failing lines, with quality counts and verdict."""
     return quality.clean_lines(read_table(spark, folder, "documents"))
 
 

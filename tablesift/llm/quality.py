@@ -2,11 +2,11 @@
 
 Every line is judged on its own: navigation and legal boilerplate, lines made
 mostly of symbols, short lines without closing punctuation, and lines repeated
-from above are removed. A document is then rejected if its lines kept too
-small a share of its words. Documents that are too short, or that mostly
-repeat themselves, fail before that.
+from above are removed; all others, empty ones too, stay as they are. A document
+is then rejected if the lines that stay hold too small a share of its words.
+Documents that are too short, or that mostly repeat themselves, fail before that.
 
-A NULL text has no words. Ids and repeated rows do not matter: each row is
+A NULL text has no words, and its cleaned text is empty. Ids and repeated rows do not matter: each row is
 judged alone. Texts are read whole, whatever their length.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tablesift.llm.text import WordBatch, column, mix64, word_batches
 
 SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-          "n_repeat_words long, n_kept_words long, base_failed boolean, kept boolean")
+          "n_repeat_words long, n_kept_words long, base_failed boolean, kept boolean, clean_text string")
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -60,13 +60,14 @@ def repeated_words(words: WordBatch, width: int = 3) -> np.ndarray:
     return np.bincount(doc[covered], minlength=len(out)).astype(np.int64)
 
 
-def line_report(text: bytes, max_symbol_share: float, short_words: int) -> tuple[int, int]:
-    """``(repeated lines, words on lines that stay)`` of one document."""
+def line_report(text: bytes, max_symbol_share: float, short_words: int) -> tuple[int, list[bytes]]:
+    """``(number of repeated lines, lines that stay)`` of one document."""
     seen: set[bytes] = set()
-    repeats = kept = 0
+    repeats, stay = 0, []
     for line in text.split(b"\n"):
         n = len(line.split())
         if not n:
+            stay.append(line)
             continue
         if line in seen:
             repeats += 1
@@ -79,15 +80,16 @@ def line_report(text: bytes, max_symbol_share: float, short_words: int) -> tuple
             continue
         if n < 40 and BOILERPLATE.search(line.lower()):
             continue
-        kept += n
-    return repeats, kept
+        stay.append(line)
+    return repeats, stay
 
 
 def clean_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 min_words: int = 50, max_repeat_share: float = 0.5,
                 min_kept_share: float = 0.5, max_symbol_share: float = 0.3,
                 short_words: int = 4) -> DataFrame:
-    """Counts and the verdict ``kept`` for every document.
+    """Counts, the verdict ``kept`` and the text without its failing lines,
+    ``clean_text``, for every document.
 
     ``max_symbol_share`` is symbols per word of a line; ``short_words`` is the
     length from which a line may lack closing punctuation.
@@ -106,16 +108,18 @@ def clean_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 chars, symbols = np.diff(sums[:, words.edges], axis=1)
                 n, repeated = words.counts, repeated_words(words)
                 raw, edges = words.data.tobytes(), words.edges.tolist()
-                lines = np.array([line_report(raw[a:b], max_symbol_share, short_words)
-                                  for a, b in zip(edges, edges[1:])], np.int64).reshape(-1, 2)
+                repeats, lines = zip(*[line_report(raw[a:b], max_symbol_share, short_words)
+                                       for a, b in zip(edges, edges[1:])])
+                clean = [b"\n".join(stay) for stay in lines]
+                n_clean = np.array([len(text.split()) for text in clean], np.int64)
                 failed = (n < min_words) | (repeated > max_repeat_share * n)
-                kept = ~failed & (lines[:, 1] >= min_kept_share * n)
+                kept = ~failed & (n_clean >= min_kept_share * n)
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(at, upto - at)] + [pa.array(x) for x in (
-                        n.astype(np.int64), chars, symbols, lines[:, 0], repeated, lines[:, 1],
-                        failed, kept)],
+                        n.astype(np.int64), chars, symbols, np.array(repeats, np.int64), repeated, n_clean,
+                        failed, kept)] + [pa.array(clean, pa.binary()).view(pa.string())],
                     names=["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                           "n_repeat_words", "n_kept_words", "base_failed", "kept"])
+                           "n_repeat_words", "n_kept_words", "base_failed", "kept", "clean_text"])
 
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
             .mapInArrow(judge, SCHEMA))

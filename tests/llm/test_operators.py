@@ -144,10 +144,21 @@ def test_line_quality(docs, texts, nothing):
         twice = {k + j for k in range(len(w) - 2) if times[tuple(w[k:k + 3])] > 1 for j in range(3)}
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(w), sum(map(len, w)), len(twice))
         assert r.base_failed == (len(w) < 50 or 100 * len(twice) > 50 * len(w))
-    assert quality.line_report(b"Click here\nA full sentence stands here.\nA full sentence stands here.", 0.3, 4) == (1, 5)
+    assert quality.line_report(b"Click here\nA full sentence stands here.\nA full sentence stands here.", 0.3, 4) == (
+        1, [b"A full sentence stands here."])
     assert quality.clean_lines(nothing).count() == 0
 
 
+def test_cleaned_text_lacks_only_the_failing_lines(spark):
+    good = ["The été was long, and nobody in the village wanted it to end.", "", "  A second sentence follows it here."]
+    text = "\n".join(["Home | News | About", good[0], "Click here to read more", *good[1:], good[0], "short line"])
+    rows = [(1, text), (2, "\n".join(good)), (3, None)]
+    got = {r.doc_id: r for r in quality.clean_lines(
+        spark.createDataFrame(rows, "doc_id long, text string"), min_words=10).collect()}
+    assert got[1].clean_text == got[2].clean_text == "\n".join(good) and got[3].clean_text == ""
+    assert got[1].n_kept_words == got[2].n_kept_words == got[2].n_words == len(WORD.findall("\n".join(good)))
+
+
 def _greedy(word, initial, inner):
     """Tokens of a word by trying every length; 0 if the pieces cannot cover it."""
     n = at = 0
