@@ -18,18 +18,22 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesift.llm.text import SPACE, small, stored
 
 
+def digest(text_col: str) -> Column:
+    """SHA-256 of a text without its white space; NULL is empty."""
+    return F.unhex(F.sha2(F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), SPACE + "+", ""), 256))
+
+
 def digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, n_chars, digest)`` of every row; digest is 32 bytes."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.select(
-        F.col(id_col).alias("doc_id"), F.length(text).alias("n_chars"),
-        F.unhex(F.sha2(F.regexp_replace(text, SPACE + "+", ""), 256)).alias("digest"))
+        F.col(id_col).alias("doc_id"), F.length(F.coalesce(F.col(text_col), F.lit(""))).alias("n_chars"),
+        digest(text_col).alias("digest"))
 
 
 def merge_counters(counts: Counter, size: int) -> Counter:
@@ -92,10 +96,16 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     counters: int = 500) -> DataFrame:
     """``docs`` without the rows whose text another row keeps. Columns are
-    unchanged; rows that repeat both id and text are reduced to one."""
+    unchanged. Rows are told apart by id and text, as ids may be NULL or repeated;
+    of those that share both, one with the most characters stays."""
     groups = stored(duplicate_groups(docs, id_col, text_col, counters), "exact-copies")
-    gone = groups.filter(~F.col("kept")).select(F.col("doc_id").alias("__gone")).distinct()
-    kept = docs.join(small(gone, 1_000_000), docs[id_col].eqNullSafe(F.col("__gone")), "left_anti")
-    repeated = (groups.filter("kept").groupBy("doc_id").count().filter("count > 1")
+    gone = groups.filter(~F.col("kept")).select(
+        F.col("doc_id").alias("__gone"), F.col("digest").alias("__copy")).distinct()
+    kept = docs.join(small(gone, 1_000_000), docs[id_col].eqNullSafe(F.col("__gone"))
+                     & (digest(text_col) == F.col("__copy")), "left_anti")
+    repeated = (groups.filter("kept").groupBy("doc_id", "digest").count().filter("count > 1")
                 .limit(1).count())
-    return kept.dropDuplicates([id_col, text_col]) if repeated else kept
+    if not repeated:
+        return kept
+    same = Window.partitionBy(id_col, digest(text_col)).orderBy(F.length(text_col).desc(), text_col)
+    return kept.withColumn("__rank", F.row_number().over(same)).filter("__rank = 1").drop("__rank")

@@ -24,7 +24,8 @@ test loses it with about 1e-6.
 
 Documents without words (NULL and empty texts) have no shingles and no links;
 those with fewer words than a shingle have one, all their words. Rows without an
-id are returned unlinked. Repeated rows are equal sets.
+id are returned unlinked. Repeated rows are equal sets. An id may stand for several
+texts: documents are told apart by id and a hash of their text.
 """
 
 from __future__ import annotations
@@ -104,12 +105,12 @@ def parities(keys: np.ndarray, edges: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, width: int, id_col: str, text_col: str) -> DataFrame:
-    """``(doc_id, n_shingles, set_a, set_b, bands, bits, parity)`` for every row.
+    """``(doc_id, text_hash, n_shingles, set_a, set_b, bands, bits, parity)`` for every row.
     Equal ``set_a, set_b`` mean equal sets."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = (2 * np.arange(32, dtype=np.uint64))[None, :, None]
         for batch in batches:
-            ids = column(batch, "doc_id")
+            ids, hashes = column(batch, "doc_id"), column(batch, "text_hash")
             for at, upto, words in word_batches(column(batch, "text"), lower=True):
                 keys, edges = shingle_sets(words, width)
                 n = np.diff(edges)
@@ -134,12 +135,13 @@ def signatures(docs: DataFrame, width: int, id_col: str, text_col: str) -> DataF
                 lists = lambda x: pa.ListArray.from_arrays(
                     np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], long(x))
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(at, upto - at), pa.array(n.astype(np.int64)), long(sums[0]), long(sums[1]),
-                     lists(bands), lists(bits), lists(parity)],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits", "parity"])
+                    [ids.slice(at, upto - at), hashes.slice(at, upto - at), pa.array(n.astype(np.int64)),
+                     long(sums[0]), long(sums[1]), lists(bands), lists(bits), lists(parity)],
+                    names=["doc_id", "text_hash", "n_shingles", "set_a", "set_b", "bands", "bits", "parity"])
 
-    return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-            .mapInArrow(sign, "doc_id long, n_shingles long, set_a long, set_b long, "
+    return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                        F.xxhash64(text_col).alias("text_hash"))
+            .mapInArrow(sign, "doc_id long, text_hash long, n_shingles long, set_a long, set_b long, "
                               "bands array<long>, bits array<long>, parity array<long>"))
 
 
@@ -163,27 +165,29 @@ def may_reach(percent: int) -> F.Column:
 
 
 def full_sets(docs: DataFrame, needed: DataFrame, width: int, id_col: str, text_col: str) -> DataFrame:
-    """``(doc_id, keys)``: the shingle sets of the documents whose ids ``needed`` lists as ``__id``."""
+    """``(node, keys)``: the shingle sets of the documents that ``needed`` lists as
+    ``(node, __id, __hash)``, by id and hash of the text."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = column(batch, "doc_id")
+            nodes = column(batch, "node")
             for at, upto, words in word_batches(column(batch, "text"), lower=True):
                 keys, edges = shingle_sets(words, width)
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(at, upto - at),
+                    [nodes.slice(at, upto - at),
                      pa.ListArray.from_arrays(edges.astype(np.int32), pa.array(keys.view(np.int64)))],
-                    names=["doc_id", "keys"])
+                    names=["node", "keys"])
 
     sets = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-            .join(small(needed, 1_000_000), F.col("doc_id") == F.col("__id"), "left_semi")
-            .mapInArrow(collect, "doc_id long, keys array<long>"))
+            .join(small(needed, 1_000_000), (F.col("doc_id") == F.col("__id"))
+                  & (F.xxhash64("text") == F.col("__hash")))
+            .select("node", "text").mapInArrow(collect, "node long, keys array<long>"))
     return stored(sets, "shingle-sets")
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are at least ``percent`` similar."""
-    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("keys").alias("ka")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("keys").alias("kb")), "b"))
+    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("keys").alias("ka")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("keys").alias("kb")), "b"))
     common = F.size(F.array_intersect("ka", "kb"))
     return (both.select("a", "b", common.alias("n"), (F.size("ka") + F.size("kb") - common).alias("union"))
             .filter(F.col("n") * 100 >= F.col("union") * percent).select("a", "b"))
@@ -194,12 +198,23 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     """``(doc_id, n_shingles, component_id)`` for every row: documents whose sets of
     ``width``-word shingles are at least ``percent`` similar are linked, and
     ``component_id`` is the smallest id that links lead to."""
+    return _grouped(docs, width, percent, id_col, text_col).select("doc_id", "n_shingles", "component_id")
+
+
+def _grouped(docs: DataFrame, width: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """``(doc_id, text_hash, n_shingles, component_id, kept)`` for every row; in each
+    component one pair of ``doc_id`` and ``text_hash`` is kept."""
     signed = stored(signatures(docs, width, id_col, text_col), "signatures")
     linkable = signed.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-    sets = stored(linkable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node")), "equal-sets")
-    nodes = linkable.join(sets.select(F.col("node").alias("doc_id"), "set_a", "set_b"),
-                          ["doc_id", "set_a", "set_b"]).select(
-                              F.col("doc_id").alias("node"), "n_shingles", "bands", "bits", "parity")
+    # Nodes are numbered in the order of their first documents, so the smallest node of a
+    # component has its smallest id.
+    sets = (linkable.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+            .select("first.doc_id", "first.text_hash", "set_a", "set_b")
+            .orderBy("doc_id", "text_hash", "set_a", "set_b"))
+    sets = stored(sets.withColumn("node", F.monotonically_increasing_id()), "equal-sets")
+    nodes = linkable.join(sets, ["doc_id", "text_hash", "set_a", "set_b"]).select(
+        "node", "n_shingles", "bands", "bits", "parity")
+    firsts = sets.select("node", F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"))
     members = nodes.select("node", F.posexplode("bands").alias("band", "key"))
     crowded = members.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     shared = stored(members.join(crowded, "key"), "band-buckets")
@@ -214,7 +229,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     alike = may_reach(percent) & (estimate("bits_a", "bits_b") >= percent / 100 - MARGIN)
     near = star.join(side("a").drop("bands_a"), "a").join(side("b").drop("bands_b"), "b").filter(alike).select("a", "b")
     near = stored(near, "star-pairs")
-    needed = near.select(F.explode(F.array("a", "b")).alias("__id")).distinct()
+    needed = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(firsts, "node")
     links = stored(confirm(near, full_sets(docs, needed, width, id_col, text_col), percent), "links")
     labels = _components(links)
 
@@ -236,16 +251,23 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
     rest = stored(rest.join(star, ["a", "b"], "left_anti"), "cross-pairs")
     if rest.limit(1).count():
-        needed = rest.select(F.explode(F.array("a", "b")).alias("__id")).distinct()
+        needed = rest.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(firsts, "node")
         more = confirm(rest, full_sets(docs, needed, width, id_col, text_col), percent)
         labels = _components(stored(links.unionByName(more), "all-links"))
 
+    roots = labels.filter("node = label").join(firsts, "node").select("label", F.col("__id").alias("root_id"))
+    labels = labels.join(small(roots, 1_000_000), "label")
     named = (sets.join(labels, "node", "left")
-             .select("set_a", "set_b", F.coalesce("label", "node").alias("component")))
-    return (signed.select("doc_id", "n_shingles", "set_a", "set_b")
+             .select("set_a", "set_b", F.coalesce("root_id", "doc_id").alias("component"),
+                     F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"),
+                     (F.coalesce("label", "node") == F.col("node")).alias("root")))
+    linked = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    first = F.col("root") & (F.col("doc_id") == F.col("__id")) & (F.col("text_hash") == F.col("__hash"))
+    return (signed.select("doc_id", "text_hash", "n_shingles", "set_a", "set_b")
             .join(named, ["set_a", "set_b"], "left")
-            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.when(
-                F.col("doc_id").isNotNull(), F.col("component"))).otherwise(F.col("doc_id")).alias("component_id")))
+            .select("doc_id", "text_hash", "n_shingles",
+                    F.when(linked, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"),
+                    F.when(linked, first).otherwise(True).alias("kept")))
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -257,8 +279,10 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each component, the one with the smallest
     id. Columns are unchanged; repeated rows are reduced to one."""
-    found = stored(near_duplicates(docs, width, percent, id_col, text_col), "near-copies")
-    gone = found.filter("component_id < doc_id").select(F.col("doc_id").alias("__gone")).distinct()
-    kept = docs.join(small(gone, 1_000_000), docs[id_col] == F.col("__gone"), "left_anti")
-    repeated = found.filter("doc_id = component_id").groupBy("doc_id").count().filter("count > 1").limit(1).count()
+    found = stored(_grouped(docs, width, percent, id_col, text_col), "near-copies")
+    gone = found.filter("NOT kept").select(
+        F.col("doc_id").alias("__gone"), F.col("text_hash").alias("__hash")).distinct()
+    kept = docs.join(small(gone, 1_000_000), (docs[id_col] == F.col("__gone"))
+                     & (F.xxhash64(text_col) == F.col("__hash")), "left_anti")
+    repeated = found.filter("kept").groupBy("doc_id", "text_hash").count().filter("count > 1").limit(1).count()
     return kept.dropDuplicates([id_col, text_col]) if repeated else kept

@@ -68,6 +68,27 @@ def test_exact_copies(docs, texts, nothing):
     assert exact_dedup.duplicate_groups(nothing).count() == 0
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_duplicates, near_dedup.drop_near_duplicates])
+def test_copies_go_by_row_when_ids_repeat(spark, drop):
+    a, b, c, d, e = (" ".join(f"{x}{k}" for k in range(60)) for x in "abcde")
+    near = drop is near_dedup.drop_near_duplicates
+    copy = lambda t: t + " more" if near else t.replace(" ", "\n")
+    rows = [(1, a), (2, copy(a)), (2, b), (2, c), (5, d), (5, copy(d)), (6, e)]
+    rows += [] if near else [(None, a), (None, "alone"), (None, "also alone"), (None, "also  alone")]
+    kept = drop(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert len(kept) == (5 if near else 7)
+    assert {(1, a), (2, b), (2, c), (6, e)} < set(map(tuple, kept))
+    assert [r.doc_id for r in kept].count(5) == 1
+    assert near or {r.text for r in kept if r.doc_id is None} == {"alone", "also  alone"}
+
+
+def test_near_copies_of_a_repeated_id_are_told_apart(spark):
+    a, b = (" ".join(f"{x}{k}" for k in range(60)) for x in "ab")
+    rows = [(1, a), (2, a + " more"), (2, b), (3, b + " more")]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.component_id) for r in got.collect()) == [(1, 1), (2, 1), (2, 2), (3, 2)]
+
+
 def test_frequent_keys_survive_merging():
     counts = exact_dedup.merge_counters(collections.Counter(a=9, b=3, c=2, d=1), 2)
     assert counts == {"a": 7, "b": 1}
