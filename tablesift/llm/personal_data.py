@@ -19,7 +19,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesift.llm.text import SPACE, WORD, small, stored
+from tablesift.llm.text import small, stored
 
 #: In the order in which spans that start at the same character are listed.
 KINDS = ("email", "ip", "card", "phone", "id")
@@ -42,12 +42,20 @@ PATTERNS = {
     "id": (r"[0-9]", rf"(?:[^A-Za-z0-9_-]++|(?!{_LONG_NUMBER}){_TOKEN}++)*+", rf"{_TOKEN}++"),
 }
 
+#: A context: a word with the punctuation right after it, or punctuation alone. A value may
+#: follow directly, as in "id:7"; opening brackets and quotes before it are skipped. A dot,
+#: slash or apostrophe joins a word only to a letter.
+_IN_WORD = r"[-_@&+%[^\x20\x09-\x0D\p{P}\p{S}]]"
+_OPENING = r"""\p{Ps}\p{Pi}"'`"""
+_AFTER_WORD = rf"[\p{{P}}\p{{S}}&&[^-_@&+%{_OPENING}]]"
+CONTEXT = rf"(?:{_IN_WORD}(?:{_IN_WORD}|[./'’](?=\p{{L}}))*+{_AFTER_WORD}*+|{_AFTER_WORD}++)"
+
 _SPAN = "struct<start:int,end:int,value:string,before:string>"
 
 
 def matches(text: Column, kind: str) -> Column:
     """All matches from left to right, none overlapping: start and end in
-    characters, the matched text, and the word before it in lower case."""
+    characters, the matched text, and the context before it in lower case."""
     may, between, match = PATTERNS[kind]
     pattern = F.lit(rf"\G({between})({match})")
     pairs = F.arrays_zip(F.regexp_extract_all(text, pattern, F.lit(1)).alias("gap"),
@@ -58,7 +66,7 @@ def matches(text: Column, kind: str) -> Column:
         gap, value = pair["gap"], pair["value"]
         start = found["at"] + F.length(gap)
         end = start + F.length(value)
-        before = F.lower(F.regexp_extract(F.right(gap, F.lit(80)), rf"({WORD}){SPACE}*$", 1))
+        before = F.lower(F.regexp_extract(F.right(gap, F.lit(80)), rf"({CONTEXT})[\x20\x09-\x0D{_OPENING}]*$", 1))
         span = F.struct(start.alias("start"), end.alias("end"), value.alias("value"), before.alias("before"))
         return F.struct(end.alias("at"), F.concat(found["spans"], F.array(span)).alias("spans"))
 
@@ -109,7 +117,7 @@ def telling_patterns(found: DataFrame, docs: DataFrame, text_col: str = "text",
              .agg(F.count("*").alias("n"), F.max("seed").alias("seed")))
     patterns = edges.groupBy("before").agg(F.count("*").alias("values")).filter(F.col("values") >= least_values)
     patterns = stored(patterns.select("before"), "patterns")
-    words = docs.select(F.explode(F.split(F.lower(text_col), SPACE + "+")).alias("before"))
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(CONTEXT), F.lit(0))).alias("before"))
     total = words.join(small(patterns, 1_000_000), "before").groupBy("before").agg(F.count("*").alias("total"))
     edges = stored(edges.join(total, "before"), "pattern-values")
     values = edges.groupBy("value").agg(F.max("seed").alias("score"))

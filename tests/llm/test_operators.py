@@ -230,6 +230,17 @@ def test_personal_data_and_contexts(spark):
     assert got[None].email == [] and got[50].email[0].start == 6
 
 
+@pytest.mark.parametrize("label", ["badge:", 'badge="', "badge (", "tax-no.", "#", "badge '", "l'id "])
+def test_values_attached_to_their_context(spark, label):
+    # All numbers and addresses are made up for the test.
+    rows = [(i, f"see {label}4000{i:04d}) and more") for i in range(12)]
+    rows += [(50 + i, f"see {label}10.0.0.{i} and more") for i in range(40)]
+    rows += [(100 + i, "see and see (again) more 'see' of it: badge-like") for i in range(60)]
+    found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {r.doc_id: r.id for r in found.collect()}
+    assert [[s.value for s in got[i]] for i in range(12)] == [[f"4000{i:04d}"] for i in range(12)]
+
+
 def test_toxic_segments_and_held_out_accuracy(spark):
     assert toxicity.best_segments([2, 4, 50], [3.0, 2.0, 1.0], -0.5) == [(2, 5, 4.5), (50, 51, 1.0)]
     rng = random.Random(1)
