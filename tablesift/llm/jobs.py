@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesift.llm import (exact_dedup, language_id, mixing, near_dedup, personal_data,
+from tablesift.llm import (exact_dedup, language_id, mixing, near_dedup, packing, personal_data,
                            piece_encoding, quality, substring_dedup, token_counts, toxicity)
 from tablesift.session import read_table
 
@@ -86,3 +86,9 @@ def language_job(spark: SparkSession, folder: str) -> DataFrame:
 def piece_encoding_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as SentencePiece ids, and whether they decode to its text."""
     return piece_encoding.encode(read_table(spark, folder, "documents"), piece_encoding.read_model())
+
+
+def packed_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's tokens stand in training sequences of 4,096 tokens."""
+    return packing.pack(read_table(spark, folder, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
