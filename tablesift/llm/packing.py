@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +29,8 @@ from tablesift.llm.text import column, word_batches
 ATTENTION_SCALE = 6 * 1024
 #: Tokens packed together: 1,024 sequences of 4,096.
 WINDOW = 1 << 22
-#: Bytes of words whose ids a task remembers.
-REMEMBERED = 16 << 20
+#: Bytes of remembered words and their ids at which a Python worker begins anew.
+REMEMBERED = 96 << 20
 
 
 def cost(tokens: np.ndarray | int) -> np.ndarray | float:
@@ -73,38 +75,59 @@ def assign(sizes: np.ndarray, length: int) -> np.ndarray:
 
 
 class _Tokens:
-    """Ids of whole texts, from those of their words, each of which is encoded once."""
+    """Ids of whole texts, put together from those of their words.
+
+    A word is encoded once; its ids are remembered in flat arrays sorted by the word's hash.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[int, np.ndarray] = {}
-        self.size = 0
+        self.forget()
+
+    def forget(self) -> None:
+        self.names, self.ids = np.empty(0, np.uint64), np.empty(0, np.uint32)
+        self.begin, self.count = np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def learn(self, names: np.ndarray, words: list[str]) -> None:
+        """Remember the ids of new ``words`` with these ascending ``names``."""
+        found = []
+        for at in range(0, len(words), 10_000):
+            found += [e.ids for e in self.tokenizer.encode_batch_fast(words[at:at + 10_000], add_special_tokens=False)]
+        count = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(count.sum()))
+        at = np.searchsorted(self.names, names)
+        self.begin = np.insert(self.begin, at, len(self.ids) + np.cumsum(count) - count)
+        self.count = np.insert(self.count, at, count)
+        self.names = np.insert(self.names, at, names)
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, text: pa.Array, closing: int) -> Iterator[np.ndarray]:
-        for _, _, words in word_batches(text, max_bytes=2 << 20):
+        for _, _, words in word_batches(text):
             names, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
-            if self.size > REMEMBERED:
-                self.known, self.size = {}, 0
-            new = [(n, i) for n, i in zip(names.tolist(), first.tolist()) if n not in self.known]
-            for at in range(0, len(new), 10_000):
-                some = new[at:at + 10_000]
-                found = self.tokenizer.encode_batch_fast([words.word(i).decode() for _, i in some], add_special_tokens=False)
-                for (name, _), ids in zip(some, found):
-                    self.known[name] = np.array(ids.ids, np.uint32)
-                    self.size += 200 + 4 * len(ids.ids)
-            each = [self.known[n] for n in names.tolist()]
-            flat = np.concatenate([*each, np.empty(0, np.uint32)])
-            count = np.array([len(e) for e in each], np.int64)
-            begin = np.append(0, np.cumsum(count))
-            counts = count[which]
+            if 24 * len(self.names) + 4 * len(self.ids) > REMEMBERED:
+                self.forget()
+            at = np.searchsorted(self.names, names)
+            new = np.flatnonzero(np.append(self.names, np.uint64(0))[at] != names) if len(self.names) else np.arange(len(names))
+            if len(new):
+                raw = words.data.tobytes()
+                begin, end = words.start[first[new]].tolist(), words.end[first[new]].tolist()
+                self.learn(names[new], [raw[a:b].decode() for a, b in zip(begin, end)])
+                at = np.searchsorted(self.names, names)
+            counts = self.count[at][which]
             to = np.append(0, np.cumsum(counts))
-            ids = flat[np.repeat(begin[which] - to[:-1], counts) + np.arange(to[-1])]
+            ids = self.ids[np.repeat(self.begin[at][which] - to[:-1], counts) + np.arange(to[-1])]
             for a, b in zip(to[words.first[:-1]].tolist(), to[words.first[1:]].tolist()):
                 yield np.append(ids[a:b], np.uint32(closing))
 
 
+@lru_cache(1)
+def _tokens(path: str) -> _Tokens:
+    """Shared by the tasks that a Python worker runs one after another."""
+    return _Tokens(path)
+
+
 def pack(docs: DataFrame, tokenizer: str | None = None, closing: int = 2, length: int = 4096,
          window: int = WINDOW) -> DataFrame:
     """``(doc_id, start, length, ids, doc_tokens, sequence_id, offset)``, one row per piece
@@ -122,7 +145,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, closing: int = 2, length
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, ids, held, size, sequences = _Tokens(path), [], [], 0, 0
+        tokens, ids, held, size, sequences = _tokens(path), [], [], 0, 0
         for batch in batches:
             if not batch.num_rows:
                 continue
