@@ -37,8 +37,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesift.llm.components import connected_components
 from tablesift.llm.text import WordBatch, column, mix64, small, stored, word_batches
-from tablesift.operators.dbscan import connected_components
 
 BANDS, ROWS = 32, 4
 HASHES = 1024
