@@ -12,11 +12,11 @@ The join (``knn_join``) is exact and never forms all pairs:
 1. Trim duplicates on the searched side. Only the k+1 smallest ids of a
    repeated vector can be anyone's neighbour, so a pile of equal points,
    however large, costs at most k+1 rows.
-2. Partition the searched side by the leaves of a k-d tree built from a
-   bounded sample, and record each leaf's count and bounding box.
+2. Partition the searched side by the leaves of a k-d tree, split until each
+   holds a bounded number of rows, with the bounding box of every node.
 3. Search each query's home leaf (a co-grouped NumPy kernel per leaf). Its
    k-th distance ``u`` bounds the query's true k-th distance.
-4. Route each query to every other leaf whose box lies within ``u``; only
+4. Descend the tree to every other leaf whose box lies within ``u``; only
    those leaves can hold a closer point. Search them the same way.
 5. Merge the candidates with ``row_number() <= k`` per query.
 
@@ -33,18 +33,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tablesift.operators.spatial import (
-    KdTree,
-    box_max_d2,
-    box_min_d2,
-    leaf_boxes,
-    leaf_column,
-    sample_points,
-)
+
+from tablesift.operators.spatial import BoxTree, in_chunks
 from tablesift.session import materialize
 
+#: Queries that one task searches a leaf for.
+MAX_QUERIES = 20_000
+
 
 def coord_names(d: int) -> list[str]:
     return [f"x{i}" for i in range(d)]
@@ -128,66 +123,50 @@ def _block_topk(qx: np.ndarray, dx: np.ndarray, did: np.ndarray, kk: int,
     return np.concatenate(rs), np.concatenate(cs), np.concatenate(ds)
 
 
-def _chunk_table(spark, counts: dict[int, int], max_queries: int) -> DataFrame:
-    rows = [(int(leaf), int(max(1, math.ceil(n / max_queries)))) for leaf, n in counts.items()]
-    return spark.createDataFrame(rows, "leaf int, n_chunks int")
-
-
-def _with_chunks(queries: DataFrame, data: DataFrame, chunks: DataFrame, qid: str
-                 ) -> tuple[DataFrame, DataFrame]:
-    """Hash queries into their leaf's chunks; replicate data once per chunk.
-
-    ``chunks`` has one row per occupied leaf, so its size is bounded by the
-    number of leaves and it is broadcast.
-    """
-    small = F.broadcast(chunks)
-    q = (queries.join(small, "leaf", "left")
-         .withColumn("chunk", F.pmod(F.xxhash64(F.col(qid)),
-                                     F.coalesce(F.col("n_chunks"), F.lit(1))).cast("int"))
-         .drop("n_chunks"))
-    d = (data.join(small, "leaf")
-         .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))
-         .drop("n_chunks"))
-    return q, d
-
-
 class KnnIndex:
     """The searched side of a kNN join, partitioned once and reusable.
 
-    Building it trims duplicates, samples, builds the k-d tree, assigns
-    leaves and records leaf boxes. ``search`` can then be run for any number
-    of query tables without rebuilding.
+    Building it trims duplicates and grows a ``BoxTree``. ``search`` can then be run
+    for any number of query tables, and ``save`` keeps the index for later sessions.
     """
 
-    def __init__(self, data: DataFrame, k_max: int, leaf_rows: int = 2048,
-                 sample_rows: int = 50_000, max_queries_per_task: int = 20_000,
-                 seed: int = 17):
+    def __init__(self, data: DataFrame, k_max: int, leaf_rows: int = 2048):
         self.dims = dims_of(data)
         self.k_max = k_max
-        self.max_queries = max_queries_per_task
-        spark = data.sparkSession
-        self.spark = spark
         by_vector = Window.partitionBy(*self.dims).orderBy("id")
-        trimmed = (data.withColumn("_rn", F.row_number().over(by_vector))
+        trimmed = (data.select("id", *self.dims).withColumn("_rn", F.row_number().over(by_vector))
                    .filter(F.col("_rn") <= k_max + 1).drop("_rn"))
-        trimmed = materialize(trimmed)
-        self.n_rows = trimmed.count()
-        if self.n_rows == 0:
-            raise ValueError("the searched table is empty")
-        n_leaves = max(1, math.ceil(self.n_rows / leaf_rows))
-        sample = sample_points(trimmed, self.dims, self.n_rows, sample_rows, seed)
-        self.tree = KdTree.build(sample, n_leaves)
-        leaf = leaf_column(self.tree, self.dims)
-        self.data = materialize(trimmed.withColumn("leaf", leaf).select(
-            F.col("id").alias("nid"), *[F.col(c).alias(f"y{c[1:]}") for c in self.dims], "leaf"))
-        trimmed.unpersist()
+        self.tree, placed = BoxTree.grow(trimmed, self.dims, leaf_rows)
+        self._open(placed.select(F.col("id").alias("nid"), *[F.col(c).alias(f"y{c[1:]}") for c in self.dims], "leaf"))
+
+    def _open(self, data: DataFrame) -> None:
+        self.data, self.spark = data, data.sparkSession
         self.ycols = [f"y{c[1:]}" for c in self.dims]
-        self.leaf_ids, self.leaf_n, self.lo, self.hi = leaf_boxes(self.data, self.ycols)
-        self._cached: list[DataFrame] = [self.data]
+        self.tree.measure(data, self.ycols, {"n": (F.count(F.lit(1)), np.add)})
+        if not self.tree.total["n"][0]:
+            raise ValueError("the searched table is empty")
 
-    def close(self) -> None:
-        for df in self._cached:
-            df.unpersist()
+    def save(self, path: str) -> None:
+        """Write the index to the new folder ``path``: its points by leaf, and the tree."""
+        (self.data.repartitionByRange("leaf").sortWithinPartitions("leaf").write.parquet(f"{path}/points"))
+        t = self.tree
+        nodes = [(i, int(t.dim[i]), float(t.value[i]), int(t.left[i]), int(t.right[i])) for i in range(len(t.dim))]
+        (self.spark.createDataFrame(nodes, "node int, dim int, value double, left int, right int")
+         .withColumn("k_max", F.lit(self.k_max)).write.parquet(f"{path}/tree"))
+
+    @classmethod
+    def load(cls, spark, path: str) -> "KnnIndex":
+        """The index that ``save`` wrote to ``path``."""
+        self, data = cls.__new__(cls), spark.read.parquet(f"{path}/points")
+        nodes = spark.read.parquet(f"{path}/tree").toPandas().sort_values("node")
+        self.k_max = int(nodes["k_max"].iloc[0])
+        self.dims = [f"x{c[1:]}" for c in data.columns if c.startswith("y")]
+        self.tree = BoxTree(self.dims)
+        self.tree.dim = nodes["dim"].to_numpy(np.int32)
+        self.tree.value = nodes["value"].to_numpy()
+        self.tree.left, self.tree.right = (nodes[c].to_numpy(np.int64) for c in ("left", "right"))
+        self._open(data)
+        return self
 
     def search(self, queries: DataFrame, k: int, exclude_self: bool) -> DataFrame:
         """``(id, neighbor_id, rank, distance, d2)``: each query's k nearest points
@@ -199,129 +178,111 @@ class KnnIndex:
         if k > self.k_max:
             raise ValueError("k is larger than the index was built for")
         kk = k + 1 if exclude_self else k
-        dims = self.dims
-        ycols = self.ycols
-        d = len(dims)
-        spark = self.spark
-        leaf_ids, leaf_n, lo, hi = self.leaf_ids, self.leaf_n, self.lo, self.hi
-
-        q = queries.select("id", *dims).withColumn("leaf", leaf_column(self.tree, dims))
-        q = materialize(q)
-        q_counts = {r["leaf"]: r["count"] for r in q.groupBy("leaf").count().collect()}
-        qa, da = _with_chunks(q, self.data, _chunk_table(spark, q_counts, self.max_queries), "id")
-
-        home_schema = T.StructType(
-            [T.StructField("qid", T.LongType())]
-            + [T.StructField(c, T.DoubleType()) for c in dims]
-            + [T.StructField("leaf", T.IntegerType()),
-               T.StructField("nids", T.ArrayType(T.LongType())),
-               T.StructField("d2s", T.ArrayType(T.DoubleType()))])
-
-        def home_search(key, qdf: pd.DataFrame, ddf: pd.DataFrame) -> pd.DataFrame:
-            if qdf.empty:
-                return pd.DataFrame({f.name: [] for f in home_schema.fields})
-            qx = qdf[dims].to_numpy(dtype=np.float64)
-            dx = ddf[ycols].to_numpy(dtype=np.float64) if len(ddf) else np.zeros((0, d))
-            did = ddf["nid"].to_numpy(dtype=np.int64) if len(ddf) else np.zeros(0, np.int64)
-            r, c, dv = _block_topk(qx, dx, did, kk)
-            counts = np.bincount(r, minlength=len(qdf))
-            cuts = np.cumsum(counts)[:-1]
-            out = {"qid": qdf["id"].to_numpy(dtype=np.int64)}
-            for j, name in enumerate(dims):
-                out[name] = qx[:, j]
-            out["leaf"] = np.full(len(qdf), int(key[0]), dtype=np.int32)
-            out["nids"] = np.split(did[c], cuts)
-            out["d2s"] = np.split(dv, cuts)
-            return pd.DataFrame(out)
-
-        home = (qa.groupBy("leaf", "chunk")
-                .cogroup(da.groupBy("leaf", "chunk"))
-                .applyInPandas(home_search, home_schema))
-        home = materialize(home)
-        q.unpersist()
-
-        route_schema = T.StructType(
-            [T.StructField("id", T.LongType())]
-            + [T.StructField(c, T.DoubleType()) for c in dims]
-            + [T.StructField("leaf", T.IntegerType())])
-        row_budget = max(1, 4_000_000 // max(1, len(leaf_ids) * d))
+        dims, ycols, tree = self.dims, self.ycols, self.tree
+        q = materialize(queries.select("id", *dims).withColumn("leaf", tree.leaf()))
+        qa, da = in_chunks(self.spark, q, self.data, MAX_QUERIES)
+        xs = ", ".join(f"{c} double" for c in dims)
+
+        def home_search(key: tuple, qdf: pd.DataFrame, ddf: pd.DataFrame) -> pd.DataFrame:
+            r, c, dv = _block_topk(qdf[dims].to_numpy(np.float64), ddf[ycols].to_numpy(np.float64),
+                                   ddf["nid"].to_numpy(np.int64), kk)
+            cuts = np.cumsum(np.bincount(r, minlength=len(qdf)))[:-1]
+            out = qdf[["id", *dims]].assign(leaf=np.int32(key[0]))
+            if len(qdf):
+                out["nids"] = np.split(ddf["nid"].to_numpy(np.int64)[c], cuts)
+                out["d2s"] = np.split(dv, cuts)
+            return out
+
+        home = materialize(qa.groupBy("leaf", "chunk").cogroup(da.groupBy("leaf", "chunk")).applyInPandas(
+            home_search, f"id long, {xs}, leaf int, nids array<long>, d2s array<double>"))
 
         def route(batches):
             for pdf in batches:
                 if pdf.empty:
                     continue
-                for s in range(0, len(pdf), row_budget):
-                    part = pdf.iloc[s:s + row_budget]
-                    qx = part[dims].to_numpy(dtype=np.float64)
-                    found = part["d2s"].map(len).to_numpy()
-                    kth = np.array([a[kk - 1] if len(a) >= kk else np.inf
-                                    for a in part["d2s"]])
-                    u = kth.copy()
-                    short = found < kk
-                    if short.any():
-                        far = box_max_d2(qx[short], lo, hi)
-                        order = np.argsort(far, axis=1)
-                        cum = np.cumsum(leaf_n[order], axis=1)
-                        first = np.argmax(cum >= kk, axis=1)
-                        enough = cum[np.arange(len(first)), first] >= kk
-                        loose = np.take_along_axis(far, order, axis=1)[np.arange(len(first)), first]
-                        u[short] = np.where(enough, loose, np.inf)
-                    near = box_min_d2(qx, lo, hi)
-                    home_leaf = part["leaf"].to_numpy()
-                    ok = near <= (u * (1.0 + 1e-12))[:, None]
-                    ok &= leaf_ids[None, :] != home_leaf[:, None]
-                    r, c = np.nonzero(ok)
-                    if len(r) == 0:
-                        continue
-                    out = {"id": part["qid"].to_numpy(dtype=np.int64)[r]}
-                    for j, name in enumerate(dims):
-                        out[name] = qx[r, j]
-                    out["leaf"] = leaf_ids[c].astype(np.int32)
-                    yield pd.DataFrame(out)
-
-        routed = materialize(home.mapInPandas(route, route_schema))
-        r_counts = {r["leaf"]: r["count"] for r in routed.groupBy("leaf").count().collect()}
-        rb, db = _with_chunks(routed, self.data, _chunk_table(spark, r_counts, self.max_queries),
-                              "id")
-
-        pair_schema = "qid long, nid long, d2 double"
+                x, leaf = pdf[dims].to_numpy(np.float64), pdf["leaf"].to_numpy(np.int64)
+                radius = np.array([d[kk - 1] if len(d) >= kk else np.inf for d in pdf["d2s"]])
+                # A leaf with too few points: the smallest box around it with enough bounds the radius.
+                short = np.flatnonzero(np.isinf(radius))
+                if len(short):
+                    node = leaf[short]
+                    while ((few := (tree.total["n"][node] < kk) & (tree.parent[node] >= 0))).any():
+                        node[few] = tree.parent[node[few]]
+                    enough = tree.total["n"][node] >= kk
+                    radius[short] = np.where(enough, tree.farthest_d2(x[short], node), np.inf)
+                row, other, _, _ = tree.reach(x, radius * (1.0 + 1e-12))
+                away = other != leaf[row]
+                row, other = row[away], other[away]
+                yield pdf[["id", *dims]].iloc[row].assign(leaf=other.astype(np.int32))
+
+        routed = materialize(home.mapInPandas(route, f"id long, {xs}, leaf int"))
+        rb, db = in_chunks(self.spark, routed, self.data, MAX_QUERIES)
 
         def leaf_search(qdf: pd.DataFrame, ddf: pd.DataFrame) -> pd.DataFrame:
-            if qdf.empty or ddf.empty:
-                return pd.DataFrame({"qid": [], "nid": [], "d2": []})
-            qx = qdf[dims].to_numpy(dtype=np.float64)
-            dx = ddf[ycols].to_numpy(dtype=np.float64)
-            did = ddf["nid"].to_numpy(dtype=np.int64)
-            r, c, dv = _block_topk(qx, dx, did, kk)
-            return pd.DataFrame({"qid": qdf["id"].to_numpy(dtype=np.int64)[r],
-                                 "nid": did[c], "d2": dv})
+            r, c, dv = _block_topk(qdf[dims].to_numpy(np.float64), ddf[ycols].to_numpy(np.float64),
+                                   ddf["nid"].to_numpy(np.int64), kk)
+            return pd.DataFrame({"id": qdf["id"].to_numpy(np.int64)[r], "nid": ddf["nid"].to_numpy(np.int64)[c], "d2": dv})
 
         far_pairs = (rb.groupBy("leaf", "chunk").cogroup(db.groupBy("leaf", "chunk"))
-                     .applyInPandas(leaf_search, pair_schema))
-        near_pairs = home.select("qid", F.inline(F.arrays_zip(F.col("nids").alias("nid"),
-                                                              F.col("d2s").alias("d2"))))
-        cand = near_pairs.unionByName(far_pairs)
-        if exclude_self:
-            cand = cand.filter(F.col("nid") != F.col("qid"))
-        w = Window.partitionBy("qid").orderBy("d2", "nid")
-        edges = (cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-                 .select(F.col("qid").alias("id"), F.col("nid").alias("neighbor_id"),
-                         F.col("rank").cast("int").alias("rank"),
-                         F.sqrt("d2").alias("distance"), "d2"))
-        edges = materialize(edges)
+                     .applyInPandas(leaf_search, "id long, nid long, d2 double"))
+        near_pairs = home.select("id", F.inline(F.arrays_zip(F.col("nids").alias("nid"), F.col("d2s").alias("d2"))))
+        edges = _nearest(near_pairs.unionByName(far_pairs), k, exclude_self)
         home.unpersist()
         routed.unpersist()
         return edges
 
 
+def _nearest(candidates: DataFrame, k: int, exclude_self: bool) -> DataFrame:
+    """The k nearest of each query's candidates ``(id, nid, d2)``, ranked."""
+    if exclude_self:
+        candidates = candidates.filter(F.col("nid") != F.col("id"))
+    w = Window.partitionBy("id").orderBy("d2", "nid")
+    return materialize(candidates.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
+        "id", F.col("nid").alias("neighbor_id"), F.col("rank").cast("int").alias("rank"), F.sqrt("d2").alias("distance"), "d2"))
+
+
+def approximate_knn(points: DataFrame, k: int, trees: int = 6, leaf_rows: int = 512, seed: int = 5) -> DataFrame:
+    """``(id, neighbor_id, rank, distance, d2)``: k near other points of every point, nearly
+    always the nearest; distances are exact, so a miss only overestimates.
+
+    A forest of trees over randomly turned axes: two near points are parted by some trees but
+    hardly by all. Each point is compared only with those of its own leaf in every tree, so
+    the work grows with the number of points alone.
+    """
+    dims = dims_of(points)
+    by_vector = Window.partitionBy(*dims).orderBy("id")
+    # Of equal points, k + 1 are enough to compare with, and all of them share those.
+    ranked = materialize(points.select("id", *dims).withColumn("copy", F.row_number().over(by_vector)))
+    distinct = ranked.filter(F.col("copy") <= k + 1).drop("copy")
+    rng, found = np.random.default_rng(seed), None
+    turned = [f"t{i}" for i in range(len(dims))]
+
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        x, ids = rows[dims].to_numpy(np.float64), rows["id"].to_numpy(np.int64)
+        r, c, d2 = _block_topk(x, x, ids, k + 1)
+        return pd.DataFrame({"id": ids[r], "nid": ids[c], "d2": d2})
+
+    for _ in range(trees):
+        axes, _ = np.linalg.qr(rng.normal(size=(len(dims), len(dims))))
+        spun = distinct.select("*", *[sum((F.col(c) * float(w) for c, w in zip(dims, axis)), F.lit(0.0)).alias(t)
+                                      for t, axis in zip(turned, axes)])
+        _, placed = BoxTree.grow(spun, turned, leaf_rows)
+        pairs = placed.select("id", *dims, "leaf").groupBy("leaf").applyInPandas(search, "id long, nid long, d2 double")
+        found = pairs if found is None else found.unionByName(pairs)
+    edges = _nearest(found.distinct(), k, True)
+    more = ranked.filter(F.col("copy") > k + 1)
+    if more.isEmpty():
+        return edges
+    # A further copy has the first k copies beside it.
+    first = ranked.filter(F.col("copy") <= k).select(F.col("id").alias("neighbor_id"), F.col("copy").alias("rank"), *dims)
+    return edges.unionByName(more.drop("copy").join(first, dims).select(
+        "id", "neighbor_id", "rank", F.lit(0.0).alias("distance"), F.lit(0.0).alias("d2")))
+
+
 def knn_join(queries: DataFrame, data: DataFrame, k: int, exclude_self: bool,
              **index_options) -> DataFrame:
     """``(id, neighbor_id, rank, distance)``: each query's k nearest data points."""
-    index = KnnIndex(data, k, **index_options)
-    try:
-        return index.search(queries, k, exclude_self)
-    finally:
-        index.close()
+    return KnnIndex(data, k, **index_options).search(queries, k, exclude_self)
 
 
 def knn(points: DataFrame, k: int, **index_options) -> DataFrame:

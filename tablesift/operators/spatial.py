@@ -1,18 +1,18 @@
 """Spatial partitioning for neighbour and range searches.
 
-A k-d tree is built on the driver from a bounded random sample of the
-points; its leaves are the partitions. The tree is a few arrays (one split
-dimension and value per inner node), shipped to the tasks inside a Pandas
-UDF, and assigning a point to its leaf costs one comparison per level. The
-tree is a partitioner only: every search over it is exact, because leaves
-are described by the bounding boxes of the points that actually fall into
-them, never by the sample.
+A ``BoxTree`` is a k-d tree whose leaves hold a bounded number of points. It is grown
+in rounds: leaves that are measured to hold too many points are split further, by medians of a
+bounded sample of their own points, taken in a task per leaf. Every node knows the
+bounding box and the totals of the points that really fell into it, so a search
+decides whole boxes at once and looks at points only in leaves that remain open.
+
+The tree goes to all tasks. It has about two nodes per leaf, of some 150 bytes each in six
+dimensions; leaves are made larger where there would be more than ``MAX_LEAVES``.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -20,110 +20,195 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from tablesift.session import materialize
+
+MAX_LEAVES = 1 << 18
+#: Sampled points per split leaf, and the fewest that a new leaf is based on.
+SAMPLE_ROWS = 20_000
+MIN_SAMPLE = 24
+#: Most (query, box) pairs looked at together.
+MAX_PAIRS = 1 << 20
+
+
+def _splits(points: np.ndarray, rows: int, leaf_rows: int) -> list[tuple[int, float, int, int]]:
+    """Nodes ``(dimension, value, left, right)`` of a tree over a sample of ``rows`` points;
+    a leaf has -1 as children. Points up to the value go left."""
+    nodes: list[tuple[int, float, int, int]] = [(0, 0.0, -1, -1)]
+    open_ = [(0, np.arange(len(points)))]
+    while open_:
+        node, inside = open_.pop()
+        if rows * len(inside) <= 0.7 * leaf_rows * len(points) or len(inside) < 2 * MIN_SAMPLE and node:
+            continue
+        some = points[inside]
+        d = int(np.argmax(some.max(axis=0) - some.min(axis=0)))
+        values = some[:, d]
+        value = np.partition(values, (len(values) - 1) // 2)[(len(values) - 1) // 2]
+        if value == values.max():
+            below = values[values < value]
+            if not len(below):
+                continue
+            value = below.max()
+        nodes[node] = d, float(value), len(nodes), len(nodes) + 1
+        open_ += [(len(nodes), inside[values <= value]), (len(nodes) + 1, inside[values > value])]
+        nodes += [(0, 0.0, -1, -1)] * 2
+    return nodes
+
 
-@dataclass
-class KdTree:
-    depth: int
-    split_dim: np.ndarray
-    split_val: np.ndarray
+class BoxTree:
+    """Nodes as parallel arrays; the root is node 0, and a leaf is named by its node."""
 
-    @property
-    def n_leaves(self) -> int:
-        return 1 << self.depth
+    def __init__(self, dims: list[str]):
+        self.dims = dims
+        self.dim, self.left, self.right = np.zeros(1, np.int32), np.full(1, -1), np.full(1, -1)
+        self.value = np.zeros(1)
 
     @classmethod
-    def build(cls, sample: np.ndarray, n_leaves: int) -> "KdTree":
-        """Median splits on the widest dimension of each node's sample."""
-        depth = max(0, math.ceil(math.log2(max(1, n_leaves))))
-        n_inner = (1 << depth) - 1
-        dims = np.zeros(n_inner, dtype=np.int32)
-        vals = np.zeros(n_inner, dtype=np.float64)
-        if sample.ndim != 2:
-            sample = sample.reshape(len(sample), -1)
-        stack = [(0, np.arange(len(sample)))]
-        while stack:
-            node, idx = stack.pop()
-            if node >= n_inner:
-                continue
-            if len(idx) == 0:
-                dims[node], vals[node] = 0, 0.0
-                stack += [(2 * node + 1, idx), (2 * node + 2, idx)]
-                continue
-            pts = sample[idx]
-            spread = pts.max(axis=0) - pts.min(axis=0)
-            d = int(np.argmax(spread))
-            col = pts[:, d]
-            split = float(np.partition(col, (len(col) - 1) // 2)[(len(col) - 1) // 2])
-            dims[node], vals[node] = d, split
-            left = col <= split
-            stack += [(2 * node + 1, idx[left]), (2 * node + 2, idx[~left])]
-        return cls(depth, dims, vals)
+    def grow(cls, points: DataFrame, dims: list[str], leaf_rows: int) -> tuple["BoxTree", DataFrame]:
+        """A tree whose leaves hold at most ``leaf_rows`` of the points, and ``points`` with
+        their ``leaf``. Only equal points can make a leaf larger."""
+        tree = cls(dims)
+        placed = materialize(points.withColumn("leaf", F.lit(0)))
+        split: set[int] = set()
+        while True:
+            sizes = {r["leaf"]: r["count"] for r in placed.groupBy("leaf").count().collect()}
+            leaf_rows = max(leaf_rows, math.ceil(2 * sum(sizes.values()) / MAX_LEAVES))
+            large = {leaf: n for leaf, n in sizes.items() if n > leaf_rows and leaf not in split}
+            if not large:
+                return tree, placed
+            split |= set(large)
+            shares = placed.sparkSession.createDataFrame(
+                [(int(leaf), int(n), min(1.0, SAMPLE_ROWS / n)) for leaf, n in large.items()],
+                "leaf int, n_rows long, share double")
+            sample = placed.join(F.broadcast(shares), "leaf").filter(F.rand(17) < F.col("share"))
+
+            def divide(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+                nodes = _splits(rows[dims].to_numpy(np.float64), int(rows["n_rows"].iloc[0]), leaf_rows)
+                return pd.DataFrame({"leaf": [key[0]], "nodes": [np.array(nodes, np.float64).ravel()]})
+
+            found = sample.groupBy("leaf").applyInPandas(divide, "leaf int, nodes array<double>").collect()
+            for row in sorted(found):
+                tree._attach(row["leaf"], np.array(row["nodes"]).reshape(-1, 4))
+            placed = materialize(placed.withColumn("leaf", tree.leaf()))
+
+    def _attach(self, leaf: int, nodes: np.ndarray) -> None:
+        """Put a subtree in the place of a leaf: its root there, the others at the end."""
+        child = nodes[:, 2:].astype(np.int64)
+        child = np.where(child < 0, -1, child - 1 + len(self.dim))
+        for name, new in (("dim", nodes[:, 0]), ("value", nodes[:, 1]), ("left", child[:, 0]), ("right", child[:, 1])):
+            old = getattr(self, name)
+            old[leaf] = new[0]
+            setattr(self, name, np.concatenate([old, new[1:].astype(old.dtype)]))
 
     def assign(self, x: np.ndarray) -> np.ndarray:
-        """Leaf index of each row of ``x``."""
-        node = np.zeros(len(x), dtype=np.int64)
-        rows = np.arange(len(x))
-        for _ in range(self.depth):
-            d = self.split_dim[node]
-            go_right = x[rows, d] > self.split_val[node]
-            node = 2 * node + 1 + go_right
-        return (node - ((1 << self.depth) - 1)).astype(np.int32)
-
-    def leaf_udf(self):
-        """A Pandas UDF mapping a struct of coordinates to its leaf."""
+        """The leaf of each row of ``x``."""
+        node = np.zeros(len(x), np.int64)
+        going = np.arange(len(x)) if self.left[0] >= 0 else np.arange(0)
+        while len(going):
+            at = node[going]
+            right = x[going, self.dim[at]] > self.value[at]
+            node[going] = np.where(right, self.right[at], self.left[at])
+            going = going[self.left[node[going]] >= 0]
+        return node.astype(np.int32)
+
+    def leaf(self) -> Column:
+        """The leaf of a row with the tree's dimensions, as a column."""
         tree = self
 
         @pandas_udf("int")
         def leaf_of(coords: pd.DataFrame) -> pd.Series:
-            x = coords.to_numpy(dtype=np.float64)
-            return pd.Series(tree.assign(x))
-
-        return leaf_of
-
-
-def leaf_column(tree: KdTree, dims: list[str]) -> Column:
-    return tree.leaf_udf()(F.struct(*[F.col(c) for c in dims]))
-
-
-def sample_points(df: DataFrame, dims: list[str], n_total: int, max_rows: int,
-                  seed: int = 17) -> np.ndarray:
-    """A random sample of at most about ``max_rows`` points, as a NumPy array."""
-    frac = min(1.0, max_rows / max(1, n_total))
-    part = df.select(*dims)
-    if frac < 1.0:
-        part = part.sample(fraction=frac, seed=seed)
-    rows = part.limit(int(max_rows * 1.2) + 1).toPandas()
-    return rows.to_numpy(dtype=np.float64) if len(rows) else np.zeros((0, len(dims)))
-
-
-def leaf_boxes(df: DataFrame, dims: list[str], leaf_col: str = "leaf"
-               ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``(leaf ids, counts, box minima, box maxima)`` of the occupied leaves."""
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.min(c).alias(f"lo{i}") for i, c in enumerate(dims)]
-    aggs += [F.max(c).alias(f"hi{i}") for i, c in enumerate(dims)]
-    st = df.groupBy(leaf_col).agg(*aggs).toPandas().sort_values(leaf_col)
-    d = len(dims)
-    lo = st[[f"lo{i}" for i in range(d)]].to_numpy(dtype=np.float64)
-    hi = st[[f"hi{i}" for i in range(d)]].to_numpy(dtype=np.float64)
-    return (st[leaf_col].to_numpy(dtype=np.int64), st["n"].to_numpy(dtype=np.int64), lo, hi)
-
-
-def box_min_d2(q: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
-    """Squared distance from each query (rows of q) to each box: shape (nq, nb)."""
-    out = np.zeros((len(q), len(lo)))
-    for j in range(q.shape[1]):
-        qj = q[:, j:j + 1]
-        gap = np.maximum(np.maximum(lo[None, :, j] - qj, qj - hi[None, :, j]), 0.0)
-        out += gap * gap
-    return out
-
-
-def box_max_d2(q: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
-    """Squared distance from each query to the farthest corner of each box."""
-    out = np.zeros((len(q), len(lo)))
-    for j in range(q.shape[1]):
-        qj = q[:, j:j + 1]
-        far = np.maximum(np.abs(qj - lo[None, :, j]), np.abs(qj - hi[None, :, j]))
-        out += far * far
-    return out
+            return pd.Series(tree.assign(coords.to_numpy(np.float64)))
+
+        return leaf_of(F.struct(*[F.col(c) for c in self.dims]))
+
+    def measure(self, placed: DataFrame, dims: list[str], totals: dict[str, tuple[Column, np.ufunc]]) -> None:
+        """Give every node the box of its points, and ``totals``: per name an aggregate over
+        a leaf's points and the NumPy function that joins those of two nodes."""
+        found = placed.groupBy("leaf").agg(
+            *[F.min(c).alias(f"lo{i}") for i, c in enumerate(dims)],
+            *[F.max(c).alias(f"hi{i}") for i, c in enumerate(dims)],
+            *[c.alias(name) for name, (c, _) in totals.items()]).toPandas()
+        n, d, at = len(self.dim), len(dims), found["leaf"].to_numpy()
+        self.lo, self.hi = np.full((n, d), np.inf), np.full((n, d), -np.inf)
+        for i in range(d):
+            self.lo[at, i], self.hi[at, i] = found[f"lo{i}"], found[f"hi{i}"]
+        self.parent = np.full(n, -1)
+        inner = np.flatnonzero(self.left >= 0)
+        self.parent[self.left[inner]] = self.parent[self.right[inner]] = inner
+        levels, level = [], np.zeros(1, np.int64)
+        while len(level):
+            level = level[self.left[level] >= 0]
+            levels.append(level)
+            level = np.concatenate([self.left[level], self.right[level]])
+        self.total = {}
+        for name, (_, join) in totals.items():
+            empty = {np.add: 0, np.minimum: np.iinfo(np.int64).max, np.maximum: np.iinfo(np.int64).min}[join]
+            self.total[name] = np.full(n, empty)
+            self.total[name][at] = found[name].to_numpy(np.int64)
+        for level in reversed(levels):
+            left, right = self.left[level], self.right[level]
+            self.lo[level] = np.minimum(self.lo[left], self.lo[right])
+            self.hi[level] = np.maximum(self.hi[left], self.hi[right])
+            for name, (_, join) in totals.items():
+                self.total[name][level] = join(self.total[name][left], self.total[name][right])
+
+    def nearest_d2(self, x: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """Squared distance from each row of ``x`` to the nearest point of its node's box."""
+        out = np.zeros(len(x))
+        for j in range(x.shape[1]):
+            gap = np.maximum(np.maximum(self.lo[node, j] - x[:, j], x[:, j] - self.hi[node, j]), 0.0)
+            out += gap * gap
+        return out
+
+    def farthest_d2(self, x: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """Squared distance from each row of ``x`` to the farthest corner of its node's box."""
+        out = np.zeros(len(x))
+        for j in range(x.shape[1]):
+            far = np.maximum(np.abs(x[:, j] - self.lo[node, j]), np.abs(self.hi[node, j] - x[:, j]))
+            out += far * far
+        return out
+
+    def reach(self, x: np.ndarray, r2: np.ndarray, whole: bool = False, skip=None
+              ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """What lies within squared distance ``r2`` of each row of ``x``.
+
+        Returns ``(row, leaf)`` pairs of leaves whose box comes that close, and ``(row, node)``
+        of boxes wholly within it. Without ``whole`` these are not told apart: all are leaves.
+        ``skip(rows, nodes)`` may tell pairs that are of no interest.
+        Rounding can't mislead: distances to boxes are summed in the same order as
+        those between points.
+        """
+        leaves, boxes = [], []
+        waiting = [(np.arange(len(x)), np.zeros(len(x), np.int64))]
+        while waiting:
+            row, node = waiting.pop()
+            if len(row) > MAX_PAIRS:
+                half = len(row) // 2
+                waiting += [(row[half:], node[half:]), (row[:half], node[:half])]
+                continue
+            near = self.nearest_d2(x[row], node) <= r2[row]
+            if skip is not None:
+                near &= ~skip(row, node)
+            row, node = row[near], node[near]
+            if whole:
+                inside = self.farthest_d2(x[row], node) <= r2[row]
+                boxes.append((row[inside], node[inside]))
+                row, node = row[~inside], node[~inside]
+            leaf = self.left[node] < 0
+            leaves.append((row[leaf], node[leaf]))
+            row, node = row[~leaf], node[~leaf]
+            if len(row):
+                waiting.append((np.concatenate([row, row]), np.concatenate([self.left[node], self.right[node]])))
+        none = np.empty(0, np.int64)
+        join = lambda parts, i: np.concatenate([p[i] for p in parts]) if parts else none
+        return join(leaves, 0), join(leaves, 1), join(boxes, 0), join(boxes, 1)
+
+
+def in_chunks(spark, queries: DataFrame, data: DataFrame, max_queries: int, key: str = "id") -> tuple[DataFrame, DataFrame]:
+    """``queries`` and ``data``, both with a ``leaf``, with a ``chunk`` to group by. A leaf
+    that many queries come to is copied for every ``max_queries`` of them; there is one count
+    per leaf, which is broadcast."""
+    counts = queries.groupBy("leaf").count().collect()
+    chunks = F.broadcast(spark.createDataFrame(
+        [(r["leaf"], math.ceil(r["count"] / max_queries)) for r in counts], "leaf int, n_chunks int"))
+    return (queries.join(chunks, "leaf").withColumn("chunk", F.pmod(F.xxhash64(key), "n_chunks").cast("int")).drop("n_chunks"),
+            data.join(chunks, "leaf").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1))).drop("n_chunks"))

@@ -27,7 +27,7 @@ from tablesift.operators.lof import (
 from tablesift.operators.neighbors import k_distance, knn, to_points
 from tablesift.operators.profiles import null_profile
 from tablesift.operators.results import top_n, with_row_id
-from tablesift.session import materialize, read_table
+from tablesift.session import materialize, read_table, written
 
 TEXT_COLUMNS = ["district", "zip_code", "on_street", "cross_street", "contributing_factor",
                 "vehicle_type"]
@@ -49,8 +49,10 @@ def null_profile_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_high_cardinality_job(spark: SparkSession, folder: str) -> DataFrame:
-    decisions, _trimmed = drop_high_cardinality(collisions(spark, folder), TEXT_COLUMNS, 10)
-    return decisions
+    """Write the reports without text columns of more than ten non-numeric values; return
+    which columns these are."""
+    decisions, trimmed = drop_high_cardinality(collisions(spark, folder), TEXT_COLUMNS, 10)
+    return written(spark, "narrow-collisions", decisions=decisions, reports=trimmed)["decisions"]
 
 
 def category_levels_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,11 +65,11 @@ def one_hot_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def assemble_features_job(spark: SparkSession, folder: str) -> DataFrame:
     """Feature vectors [latitude, longitude, persons_injured, vehicle_count];
-    reports that cannot form one are set aside."""
-    good, _rejected = assemble_features(
+    the ids of reports that cannot form one are written beside them."""
+    good, rejected = assemble_features(
         collisions(spark, folder), "collision_id",
         ["latitude", "longitude", "persons_injured", "vehicle_count"])
-    return good
+    return written(spark, "collision-features", features=good, rejected=rejected)["features"]
 
 
 def top_n_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,7 @@ from tablesift.operators.profiles import (
     rows_with_missing,
 )
 from tablesift.operators.results import top_n
-from tablesift.session import materialize, read_table, work_path
+from tablesift.session import materialize, read_table, work_path, written
 from tablesift.sources.delimited import drop_header_rows
 
 META = ("row_id", "source_file", "line_no")
@@ -80,11 +80,11 @@ def rows_with_missing_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_sparse_columns_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Which fields to drop for more than 10% missing cells (the trimmed
-    table is built alongside)."""
+    """Write the table without the fields that miss more than 10% of their cells; return
+    which fields these are."""
     rows = valuation_rows(spark, folder)
-    decisions, _trimmed = drop_sparse_columns(rows, fields_of(rows), 0.1)
-    return decisions
+    decisions, trimmed = drop_sparse_columns(rows, fields_of(rows), 0.1)
+    return written(spark, "dense-valuations", decisions=decisions, rows=trimmed)["decisions"]
 
 
 def numeric_profile_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,11 +190,11 @@ def validate_valuations(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     spaces; the property code must be present."""
     checks = [F.when(is_missing_text(F.col("boro_block_lot")), F.lit("boro_block_lot"))]
     typed = {}
-    for c, pattern, dtype in ([(c, _INT_TEXT, "long") for c in INTEGER_FIELDS]
+    for c, pattern, dtype in ([(c, _INT_TEXT, "int" if c == "year_built" else "long") for c in INTEGER_FIELDS]
                               + [(c, _DEC_TEXT, "double") for c in DECIMAL_FIELDS]):
         miss = is_missing_text(F.col(c))
         t = F.trim(F.col(c))
-        ok = miss | F.coalesce(t.rlike(pattern), F.lit(False))
+        ok = miss | (F.coalesce(t.rlike(pattern), F.lit(False)) & t.try_cast(dtype).isNotNull())
         checks.append(F.when(~ok, F.lit(c)))
         typed[c] = F.when(miss, F.lit(None).cast(dtype)).otherwise(t.try_cast(dtype))
     checked = lines.withColumn("failed_column", F.coalesce(*checks))
@@ -203,7 +203,6 @@ def validate_valuations(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
                     "boro_block_lot",
                     *[c for c in fields_of(lines) if c not in typed and c != "boro_block_lot"],
                     *[typed[c].alias(c) for c in INTEGER_FIELDS + DECIMAL_FIELDS]))
-    good = good.withColumn("year_built", F.col("year_built").cast("int"))
     bad = checked.filter(F.col("failed_column").isNotNull()).select(
         "row_id", "source_file", "line_no", "failed_column")
     return good, bad

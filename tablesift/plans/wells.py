@@ -23,6 +23,8 @@ from tablesift.operators import kmeans as km
 from tablesift.operators.encoding import encode_by_dtype
 from tablesift.operators.lof import lof, lof_novelty
 from tablesift.operators.neighbors import (
+    KnnIndex,
+    approximate_knn,
     k_distance,
     knn,
     knn_search,
@@ -32,7 +34,7 @@ from tablesift.operators.neighbors import (
 )
 from tablesift.operators.profiles import drop_zero_rows, fill_missing, missing_profile
 from tablesift.operators.results import preview, scored_view, top_n, top_n_per_group
-from tablesift.session import materialize, read_table, work_path
+from tablesift.session import materialize, read_table, work_path, written
 
 # The six measurements of a reading, in feature order.
 MEASURES = ["depth_ft", "water_level_ft", "temperature_c", "conductivity_us_cm", "ph",
@@ -154,8 +156,10 @@ def unregistered_readings(spark: SparkSession, folder: str) -> tuple[DataFrame,
 
 
 def unregistered_well_readings_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings of wells missing from the registry, counted per unknown well."""
-    _, bad = unregistered_readings(spark, folder)
+    """Write the readings of registered wells and, apart, those of wells missing from the
+    registry; return the latter counted per unknown well."""
+    good, bad = unregistered_readings(spark, folder)
+    bad = written(spark, "registered-readings", readings=good, quarantine=bad)["quarantine"]
     return bad.groupBy("well_id").agg(F.count(F.lit(1)).alias("n_readings"),
                                       F.min("read_at").alias("first_read_at"),
                                       F.max("read_at").alias("last_read_at"))
@@ -264,11 +268,9 @@ def scored_view_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each usable reading with its k-distance, registered as view ``scored_readings``."""
     pts = _points(spark, folder)
     kd = k_distance(knn(coords(pts), K_DIST)).select("id", "k_distance")
-    rows = pts.select("id", "well_id", "read_at",
+    rows = pts.select(F.col("id").alias("reading_id"), "well_id", "read_at",
                       *[F.col(f"x{i}").alias(m) for i, m in enumerate(MEASURES)])
-    view = scored_view(rows, kd, SCORED_VIEW, "id")
-    return view.select(F.col("id").alias("reading_id"), "well_id", "read_at", *MEASURES,
-                       "k_distance")
+    return scored_view(rows, kd.withColumnRenamed("id", "reading_id"), SCORED_VIEW, "reading_id")
 
 
 def knn_search_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,30 +331,38 @@ def per_well_kdistance_outliers_job(spark: SparkSession, folder: str) -> DataFra
     return top.select("well_id", F.col("id").alias("reading_id"), "rank", "k_distance")
 
 
+def _checked(points: DataFrame, some: DataFrame) -> DataFrame:
+    """``some`` approximate k-distances with the ``exact`` ones beside them. For a
+    few points of a table an exact search is cheap."""
+    edges = KnnIndex(points, K_DIST).search(points.join(some.select("id"), "id", "left_semi"), K_DIST, exclude_self=True)
+    return some.join(k_distance(edges).select("id", F.col("k_distance").alias("exact")), "id")
+
+
 def approx_kdistance_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quantiles of the 5-NN distance, for choosing an outlier cut-off.
 
-    k-distances come from the exact search; the quantiles use Spark's
-    Greenwald-Khanna summary with relative error 1e-4.
+    They come from approximate distances. Of the readings closest to each quantile, the
+    closest whose distance an exact search confirms gives the value.
     """
-    pts = _points(spark, folder)
-    kd = k_distance(knn(coords(pts), K_DIST))
+    pts = coords(_points(spark, folder))
+    kd = materialize(k_distance(approximate_knn(pts, K_DIST)).select("id", "k_distance"))
     probs = [0.5, 0.9, 0.99, 0.999]
-    vals = kd.approxQuantile("k_distance", probs, 1e-4)
-    return spark.createDataFrame(list(zip(probs, [float(v) for v in vals])),
-                                 "p double, value double")
+    near = None
+    for p, value in zip(probs, kd.approxQuantile("k_distance", probs, 1e-4)):
+        some = kd.withColumn("off", F.abs(F.col("k_distance") - value)).orderBy("off", "id").limit(40).withColumn("p", F.lit(p))
+        near = some if near is None else near.unionByName(some)
+    return (_checked(pts, materialize(near)).groupBy("p")
+            .agg(F.min_by("exact", F.struct(F.col("exact") != F.col("k_distance"), "off")).alias("value")))
 
 
 def approx_kdistance_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten among the most isolated readings.
-
-    The neighbour search used is exact, which satisfies any approximation
-    bound; the score is the exact k-distance.
-    """
-    pts = _points(spark, folder)
-    kd = k_distance(knn(coords(pts), K_DIST))
-    top = top_n(kd, "k_distance", 10, "id")
-    return top.select(F.col("id").alias("reading_id"), F.col("k_distance").alias("score"))
+    """Ten among the most isolated readings: of the hundred with the largest approximate
+    5-NN distance, those with the largest exact one."""
+    pts = coords(_points(spark, folder))
+    kd = k_distance(approximate_knn(pts, K_DIST)).select("id", "k_distance")
+    likely = materialize(kd.orderBy(F.desc("k_distance"), "id").limit(100))
+    return top_n(_checked(pts, likely), "exact", 10, "id").select(
+        F.col("id").alias("reading_id"), F.col("exact").alias("score"))
 
 
 # ---------------------------------------------------------------------------
@@ -382,8 +392,11 @@ def dbscan_noise(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dbscan_noise_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Noise readings with their neighbour counts (the count is the row count)."""
-    return dbscan_noise(spark, folder)
+    """Write the noise readings with their neighbour counts and, beside them, their
+    number; return the readings."""
+    noise = materialize(dbscan_noise(spark, folder))
+    return written(spark, "noise-readings", readings=noise,
+                   count=noise.agg(F.count(F.lit(1)).alias("n_noise")))["readings"]
 
 
 def dbscan_outlier_count_job(spark: SparkSession, folder: str) -> DataFrame:

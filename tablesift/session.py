@@ -56,3 +56,18 @@ def work_path(spark: SparkSession, name: str) -> str:
             "spark.checkpoint.dir is not set; set it to shared storage before running jobs "
             "that write tables")
     return f"{base.rstrip('/')}/tables/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(spark: SparkSession, job: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Write the tables that a job makes side by side into a fresh folder, and read them back."""
+    base = work_path(spark, job)
+    for name, df in tables.items():
+        df.write.parquet(f"{base}/{name}")
+    return {name: spark.read.schema(df.schema).parquet(f"{base}/{name}") for name, df in tables.items()}
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path matches ``pattern``. Errors of the storage are raised."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return found is not None and len(found) > 0

@@ -25,6 +25,7 @@ from tablesift.functions.missing import is_missing_number
 from tablesift.operators import kmeans as km
 from tablesift.plans import exports as ex
 from tablesift.plans import wells as w
+from tablesift.session import exists
 
 
 def parquet_stream(spark: SparkSession, folder: str, name: str,
@@ -70,12 +71,12 @@ def _months_of(batch: DataFrame) -> list:
     return [r[0] for r in batch.select(_month()).distinct().collect()]
 
 
-def _existing(spark: SparkSession, table: str, months: list, cols: list[str]) -> DataFrame | None:
-    try:
-        t = spark.read.parquet(table)
-    except Exception:
+def _existing(spark: SparkSession, table: str, months: list | None, cols: list[str]) -> DataFrame | None:
+    """Columns of the rows written so far, of all months unless some are given."""
+    if not exists(spark, f"{table}/read_month=*"):
         return None
-    return t.filter(F.col("read_month").isin(months)).select(*cols)
+    t = spark.read.parquet(table)
+    return (t if months is None else t.filter(F.col("read_month").isin(months))).select(*cols)
 
 
 def _append_by_month(df: DataFrame, table: str) -> None:
@@ -96,10 +97,10 @@ def ingest_readings_batch(table: str) -> Callable[[DataFrame, int], None]:
     def fn(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         first = w.dedup_readings(batch)
-        months = _months_of(first)
-        if not months:
+        if first.isEmpty():
             return
-        seen = _existing(spark, table, months, ["reading_id"])
+        # A repeated delivery may name another time of measurement, hence another month.
+        seen = _existing(spark, table, None, ["reading_id"])
         new = first if seen is None else first.join(seen, "reading_id", "left_anti")
         _append_by_month(new.withColumn("read_month", _month()), table)
 
