@@ -1,11 +1,10 @@
 """SentencePiece encoding by a Viterbi search over a word lattice, and decoding.
 
-The lattice is built as a relational query on the distinct words of a batch of
-documents: explode each word's substrings, join them to the piece table, group the
-matches by word, and fold each group from left to right, keeping the best-scored way to
-reach every position. These steps run on columns inside each task, because the result
-belongs to every occurrence of a word: sending occurrences to a table of words
-and back would shuffle the corpus several times.
+The lattice holds every substring of a word that is a piece. It is built and searched with
+NumPy on columns, for many distinct words at once and inside each task: from left to right,
+the best-scored way to reach every position is kept. A task remembers words that it has
+encoded. Sending every occurrence of a word to a table of words and back would instead
+shuffle the corpus several times.
 
 A word takes the one space before it along; other white space is encoded by itself, and
 characters without a piece as their bytes. Decoding therefore returns exactly the text.
@@ -30,6 +29,8 @@ from tablesift.llm.text import column, text_chunks
 _SEGMENT = re.compile(rb"\x20?[^\x20\x09-\x0D]+|[\x20\x09-\x0D]")
 #: Score of a byte of a character that no piece covers.
 BYTE_SCORE = -100.0
+#: Bytes of texts taken together, of words encoded together, and of words remembered.
+TEXTS, WORDS, REMEMBERED = 1 << 20, 1 << 18, 48 << 20
 
 
 def read_model(path: str | None = None) -> list[tuple[int, bytes, float]]:
@@ -74,7 +75,7 @@ class Lattice:
                     steps.append({})
                 node = steps[node][byte]
             ends[node] = i, score
-        self.step = np.zeros((len(steps), 256), np.int32)
+        self.step = np.zeros((len(steps), 256), np.uint16 if len(steps) < 1 << 16 else np.int32)
         for node, after in enumerate(steps):
             if after:
                 self.step[node, list(after)] = list(after.values())
@@ -89,7 +90,7 @@ class Lattice:
         at = np.arange(len(data))
         to, node, found = at, np.zeros(len(data), np.int32), []
         while len(at):
-            node = self.step[node, data[to]]
+            node = self.step[node, data[to]].astype(np.int32)
             to = to + 1
             hit = self.piece[node] >= 0
             found.append((at[hit], to[hit], self.piece[node[hit]], self.score[node[hit]]))
@@ -97,8 +98,18 @@ class Lattice:
             at, to, node = at[go], to[go], node[go]
         return tuple(np.concatenate(c) for c in zip(*found))
 
-    def encode(self, words: list[bytes], with_bytes: bool = False) -> list[bytes]:
-        """The best piece ids of each word, as packed 32-bit integers."""
+    def encode(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each word with its best piece ids, as packed 32-bit integers. The lattice of some
+        ``WORDS`` bytes of words is held at a time."""
+        at = size = 0
+        for i, word in enumerate(words):
+            size += len(word)
+            if size >= WORDS or i == len(words) - 1:
+                yield from zip(words[at:i + 1], self.best(words[at:i + 1]))
+                at, size = i + 1, 0
+
+    def best(self, words: list[bytes], with_bytes: bool = False) -> list[bytes]:
+        """The best piece ids of each word. With bytes, every byte counts as a piece as well."""
         size = np.array([len(w) for w in words])
         data = np.frombuffer(b"".join(words), np.uint8)
         edge = np.append(0, np.cumsum(size))
@@ -147,36 +158,36 @@ class Lattice:
             out = [raw[x:y] for x, y in zip(cut[:-1].tolist(), cut[1:].tolist())]
         if not with_bytes and not reached.all():
             rest = np.flatnonzero(~reached).tolist()
-            for i, ids in zip(rest, self.encode([words[i] for i in rest], True)):
+            for i, ids in zip(rest, self.best([words[i] for i in rest], True)):
                 out[i] = ids
         return out
 
 
 
 def encode(docs: DataFrame, model: list[tuple[int, bytes, float]], id_col: str = "doc_id",
-           text_col: str = "text", remembered: int = 400_000) -> DataFrame:
+           text_col: str = "text") -> DataFrame:
     """``(doc_id, pieces, n_pieces, exact)`` for every row. ``exact`` tells whether
-    decoding the pieces gives the text again. A task remembers the pieces of up to
-    about ``remembered`` words."""
+    decoding the pieces gives the text again."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice, known = Lattice(shared.value), {}
+        lattice, known, size = Lattice(shared.value), {}, 0
         for batch in batches:
             ids, texts = column(batch, "doc_id"), column(batch, "text")
             null = texts.is_null().to_numpy(zero_copy_only=False)
-            for at, upto, data, edges in text_chunks(texts):
+            for at, upto, data, edges in text_chunks(texts, TEXTS):
                 raw, cuts = data.tobytes(), edges.tolist()
                 # A text starts as if after a space, like any word; decoding drops it.
                 split = [_SEGMENT.findall(b" " + raw[a:b]) if b > a else [] for a, b in zip(cuts, cuts[1:])]
-                if len(known) > remembered:
-                    known.clear()
-                new = list({w for words in split for w in words if w not in known})
-                known.update(zip(new, lattice.encode(new)) if new else ())
+                if size > REMEMBERED:
+                    known, size = {}, 0
+                for word, ids_of in lattice.encode(list({w for words in split for w in words if w not in known})):
+                    known[word] = ids_of
+                    size += len(word) + len(ids_of) + 150
                 packed = [b"".join([known[w] for w in words]) for words in split]
                 flat = np.frombuffer(b"".join(packed), np.int32)
-                size = np.array([len(p) // 4 for p in packed])
-                ends = np.append(0, np.cumsum(size)).astype(np.int32)
+                lengths = np.array([len(p) // 4 for p in packed])
+                ends = np.append(0, np.cumsum(lengths)).astype(np.int32)
                 pieces, exact = flat.tolist(), []
                 for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     back = b"".join(map(lattice.text.__getitem__, pieces[ends[i]:ends[i + 1]]))
@@ -185,7 +196,7 @@ def encode(docs: DataFrame, model: list[tuple[int, bytes, float]], id_col: str =
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(at, upto - at),
                      pa.ListArray.from_arrays(pa.array(ends, mask=np.append(gone, False)), pa.array(flat)),
-                     pa.array(size.astype(np.int64), mask=gone), pa.array(exact, mask=gone)],
+                     pa.array(lengths.astype(np.int64), mask=gone), pa.array(exact, mask=gone)],
                     names=["doc_id", "pieces", "n_pieces", "exact"])
 
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
