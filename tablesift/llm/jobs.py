@@ -36,9 +36,10 @@ def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts, and all spans in one line."""
     found = personal_data.personal_data(read_table(spark, folder, "documents"))
     fixed = personal_data.KINDS[:-1]
-    return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in personal_data.KINDS],
+    return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in fixed],
                         F.sha2(personal_data.listing(*fixed), 256).alias("base_sha256"),
-                        personal_data.listing(*personal_data.KINDS).alias("spans"))
+                        personal_data.listing(*personal_data.KINDS).alias("spans"),
+                        F.size("id").cast("long").alias("n_id"))
 
 
 def near_copies_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +57,8 @@ def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_quality_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without its failing lines, with quality counts and verdict."""
-    return quality.clean_lines(read_table(spark, folder, "documents"))
+    found = quality.clean_lines(read_table(spark, folder, "documents"))
+    return found.select(*[c for c in found.columns if c not in ("n_kept_words", "clean_text")], "n_kept_words", "clean_text")
 
 
 def token_count_job(spark: SparkSession, folder: str) -> DataFrame:

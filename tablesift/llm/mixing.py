@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesift.llm.text import WORD, small, stored
+from tablesift.llm.text import WORD, ambiguous, small, stored
 
 MIX_SCHEMA = ("doc_id long, source string, size long, source_size long, target double, "
               "rate double, copies long")
@@ -120,10 +120,13 @@ def mix(docs: DataFrame, most: int = 3, weights: Sequence[float] = (1, 2, 3),
 
 def apply_mix(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with every row repeated as often as the mix takes it."""
-    id_col = options.get("id_col", "doc_id")
+    id_col, columns = options.get("id_col", "doc_id"), docs.columns
+    if ambiguous(docs, id_col):  # rows get a name of their own, and keep it
+        docs = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+        id_col = options["id_col"] = "__row"
     copies = stored(mix(docs, **options).groupBy(F.col("doc_id").alias("__id"))
                     .agg(F.max("copies").alias("__copies")), "copies")
     out = docs.join(small(copies, 1_000_000), docs[id_col].eqNullSafe(F.col("__id")))
     return (out.filter("__copies > 0")
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))))
-            .select(*[docs[c] for c in docs.columns]))
+            .select(*[docs[c] for c in columns]))

@@ -27,11 +27,16 @@ SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lin
 
 SYMBOLS = b"#*$%&|<>"
 
-#: Phrases of page navigation and legal notices, in lower case.
+#: Phrases of page navigation and legal notices in English, German, French and Spanish, in lower case.
 BOILERPLATE = re.compile(
-    rb"all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|"
-    rb"we use cookies|accept cookies|click here|read more|sign in|log in|subscribe|"
-    rb"skip to content|back to top|share this|enable javascript|lorem ipsum")
+    "all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|"
+    "we use cookies|accept cookies|click here|read more|sign in|log in|subscribe|"
+    "skip to content|back to top|share this|enable javascript|lorem ipsum|"
+    "alle rechte vorbehalten|nutzungsbedingungen|datenschutzerklärung|hier klicken|mehr lesen|anmelden|nach oben|"
+    "tous droits réservés|conditions d.utilisation|politique de confidentialité|cliquez ici|lire la suite|se connecter|"
+    "todos los derechos reservados|términos de uso|política de privacidad|haga clic aquí|leer más|iniciar sesión".encode())
+#: Share of a line's words from which such phrases make it boilerplate.
+BOILERPLATE_SHARE = 1 / 3
 
 _CLOSING = tuple(c.encode() for c in ".!?:;\"')]}…»”’。！？")
 
@@ -78,7 +83,7 @@ def line_report(text: bytes, max_symbol_share: float, short_words: int) -> tuple
             continue
         if n < short_words and not line.rstrip().endswith(_CLOSING):
             continue
-        if n < 40 and BOILERPLATE.search(line.lower()):
+        if sum(len(phrase.split()) for phrase in BOILERPLATE.findall(line.lower())) > BOILERPLATE_SHARE * n:
             continue
         stay.append(line)
     return repeats, stay

@@ -34,7 +34,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesift.llm.text import WordBatch, column, mix64, word_batches
+from tablesift.llm.text import WordBatch, ambiguous, column, mix64, word_batches
+from tablesift.operators.results import with_row_id
 
 CHUNK = 8 << 20
 SLOTS = 1 << 16
@@ -303,8 +304,17 @@ def remove_repeats(docs: DataFrame, width: int = 20, group_size: int = 1_000_000
 
     ``repeats`` are the removed word ranges: maximal passages of at least ``width``
     words whose windows all start earlier too. ``kept_text`` joins the other words by spaces.
+    Rows with the same id come one after another, by their text. Rows without an id are
+    compared with nothing.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    if ambiguous(rows.filter("doc_id IS NOT NULL"), "doc_id"):
+        placed = with_row_id(rows, ["doc_id", "text"], "row")
+        row = F.when(F.col("doc_id").isNotNull(), F.col("row"))
+        cut = remove_repeats(placed.select(row.alias("doc_id"), "text"), width, group_size)
+        ids = placed.select(row.alias("row"), F.col("doc_id").alias("id")).filter("row IS NOT NULL")
+        return cut.join(ids, cut["doc_id"] == ids["row"], "left").select(
+            F.col("id").alias("doc_id"), *[c for c in cut.columns if c != "doc_id"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

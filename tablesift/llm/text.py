@@ -138,6 +138,11 @@ def small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def ambiguous(rows: DataFrame, id_col: str) -> bool:
+    """Whether ids are missing or repeated, so that they do not tell rows apart."""
+    return not rows.groupBy(id_col).count().filter((F.col("count") > 1) | F.col(id_col).isNull()).isEmpty()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a Parquet table under the session's checkpoint
     folder and read it back, so that later uses neither recompute it nor
