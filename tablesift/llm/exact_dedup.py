@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesift.llm.text import SPACE, small, stored
+from tablesift.llm.text import SPACE, lean, small, stored
 
 
 def digest(text_col: str) -> Column:
@@ -61,10 +61,10 @@ def frequent_candidates(keys: DataFrame, size: int) -> list[bytes]:
             [pa.array(list(seen.keys()), pa.binary()), pa.array(list(seen.values()), pa.int64())],
             names=["digest", "n"])
 
-    part = keys.select("digest").mapInArrow(summarize, "digest binary, n long")
+    part = keys.select("digest").mapInArrow(lean(summarize), "digest binary, n long")
     # Summaries are merged in two steps, each reading at most a few hundred of them.
-    wide = part.repartition(16, F.spark_partition_id()).mapInArrow(summarize, "digest binary, n long")
-    merged = wide.coalesce(1).mapInArrow(summarize, "digest binary, n long")
+    wide = part.repartition(16, F.spark_partition_id()).mapInArrow(lean(summarize), "digest binary, n long")
+    merged = wide.coalesce(1).mapInArrow(lean(summarize), "digest binary, n long")
     return [bytes(r.digest) for r in merged.collect()]
 
 

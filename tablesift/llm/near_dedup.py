@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesift.llm.components import connected_components
-from tablesift.llm.text import WordBatch, column, mix64, small, stored, word_batches
+from tablesift.llm.text import WordBatch, column, lean, mix64, small, stored, word_batches
 
 BANDS, ROWS = 32, 4
 HASHES = 1024
@@ -141,7 +141,7 @@ def signatures(docs: DataFrame, width: int, id_col: str, text_col: str) -> DataF
 
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
                         F.xxhash64(text_col).alias("text_hash"))
-            .mapInArrow(sign, "doc_id long, text_hash long, n_shingles long, set_a long, set_b long, "
+            .mapInArrow(lean(sign), "doc_id long, text_hash long, n_shingles long, set_a long, set_b long, "
                               "bands array<long>, bits array<long>, parity array<long>"))
 
 
@@ -180,7 +180,7 @@ def full_sets(docs: DataFrame, needed: DataFrame, width: int, id_col: str, text_
     sets = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
             .join(small(needed, 1_000_000), (F.col("doc_id") == F.col("__id"))
                   & (F.xxhash64("text") == F.col("__hash")))
-            .select("node", "text").mapInArrow(collect, "node long, keys array<long>"))
+            .select("node", "text").mapInArrow(lean(collect), "node long, keys array<long>"))
     return stored(sets, "shingle-sets")
 
 

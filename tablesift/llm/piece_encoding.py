@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesift.llm.text import column, text_chunks
+from tablesift.llm.text import column, lean, text_chunks
 
 _SEGMENT = re.compile(rb"\x20?[^\x20\x09-\x0D]+|[\x20\x09-\x0D]")
 #: Score of a byte of a character that no piece covers.
@@ -200,7 +200,7 @@ def encode(docs: DataFrame, model: list[tuple[int, bytes, float]], id_col: str =
                     names=["doc_id", "pieces", "n_pieces", "exact"])
 
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-            .mapInArrow(run, "doc_id long, pieces array<int>, n_pieces long, exact boolean"))
+            .mapInArrow(lean(run), "doc_id long, pieces array<int>, n_pieces long, exact boolean"))
 
 
 def decode(encoded: DataFrame, model: list[tuple[int, bytes, float]]) -> DataFrame:

@@ -7,7 +7,8 @@ UTF-8 bytes of an Arrow column, without a Python object per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -132,6 +133,25 @@ def column(batch: pa.RecordBatch, name: str) -> pa.Array:
     return batch.column(batch.schema.get_field_index(name))
 
 
+def _give_back() -> None:
+    _POWERS.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
+def lean(run: Callable) -> Callable:
+    """``run``, a function for mapInArrow, after which the memory it has freed goes back to
+    the system. Python workers outlive their tasks, and would otherwise keep it while they
+    wait and while other stages run beside them."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        _give_back()
+
+    return task
+
+
 def small(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcasting if it is counted to have at most
     ``max_rows`` narrow rows; a larger one is joined by shuffling."""

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesift.llm.text import WordBatch, column, mix64, stored, word_batches
+from tablesift.llm.text import WordBatch, column, lean, mix64, stored, word_batches
 
 #: Bytes of a word's beginning that its prior is taken from.
 STEM = 5
@@ -124,7 +124,7 @@ def _first_of_copies(sample: DataFrame) -> DataFrame:
                 rows = batch.slice(at, upto - at)
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(marks, pa.int64())],
                                                  names=[*rows.schema.names, "mark"])
-    return sample.mapInArrow(mark, "text string, toxic int, mark long").dropDuplicates(["mark", "toxic"])
+    return sample.mapInArrow(lean(mark), "text string, toxic int, mark long").dropDuplicates(["mark", "toxic"])
 
 
 def _key_counts(sample: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def _key_counts(sample: DataFrame) -> DataFrame:
                         [pa.array(np.full(len(key), stem)), pa.array(key.view(np.int64)),
                          pa.array(bad.astype(np.int64)), pa.array(n.astype(np.int64))],
                         names=["stem", "key", "bad", "n"])
-    return (sample.mapInArrow(count, "stem boolean, key long, bad long, n long")
+    return (sample.mapInArrow(lean(count), "stem boolean, key long, bad long, n long")
             .groupBy("stem", "key").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")))
 
 
@@ -209,7 +209,7 @@ def _calibrate(model: ToxicityModel, sample: DataFrame) -> None:
                 yield pa.RecordBatch.from_arrays(
                     [toxic.slice(at, upto - at), pa.array(np.round(surprises(model, words)[0], 1))],
                     names=["toxic", "x"])
-    rows = (sample.mapInArrow(measure, "toxic int, x double")
+    rows = (sample.mapInArrow(lean(measure), "toxic int, x double")
             .groupBy("toxic", "x").count().toPandas())
     x, y, n = rows["x"].to_numpy(), rows["toxic"].to_numpy(float), rows["count"].to_numpy(float)
     n /= n.sum()
