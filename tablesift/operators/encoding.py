@@ -58,7 +58,8 @@ def numeric_profile(df: DataFrame, cols: list[str],
                     F.coalesce("n_non_numeric", F.lit(0)).cast("long").alias("n_non_numeric")))
 
 
-def _action(max_missing: float, max_categories: int, max_levels: int) -> Column:
+def column_action(max_missing: float = 0.1, max_categories: int = 10, max_levels: int = 100) -> Column:
+    """The clean-up action by ``missing_ratio``, ``n_non_numeric`` and ``n_levels``, first rule winning."""
     ratio = F.coalesce(F.col("missing_ratio"), F.lit(0.0))
     return (F.when(ratio > max_missing, F.lit(DROP_SPARSE))
             .when(F.col("n_non_numeric") == 0, F.lit(NUMERIC))
@@ -80,7 +81,7 @@ def classify_columns(df: DataFrame, cols: list[str], max_missing: float = 0.1,
     miss = null_profile(df, cols, tokens).select("column", "missing_ratio")
     prof = numeric_profile(df, cols, tokens)
     return (miss.join(prof, "column")
-            .select("column", _action(max_missing, max_categories, max_levels).alias("action"),
+            .select("column", column_action(max_missing, max_categories, max_levels).alias("action"),
                     "missing_ratio", "n_levels", "n_non_numeric"))
 
 
@@ -117,7 +118,7 @@ def approx_classify_columns(df: DataFrame, cols: list[str], max_missing: float =
                      for i, c in enumerate(cols)])
     return (wide.select("n_rows", F.inline(rows))
             .withColumn("missing_ratio", F.col("n_missing").cast("double") / F.col("n_rows"))
-            .select("column", _action(max_missing, max_categories, max_levels).alias("action"),
+            .select("column", column_action(max_missing, max_categories, max_levels).alias("action"),
                     "missing_ratio", F.col("n_levels").cast("double").alias("estimated_levels")))
 
 

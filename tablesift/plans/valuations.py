@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesift.functions.missing import is_missing_text, is_numeric_text
+from tablesift.operators.column_history import add_files, running_plans, stored_profiles
 from tablesift.operators.encoding import (
     EncoderPlan,
     approx_classify_columns,
@@ -31,6 +32,7 @@ from tablesift.operators.profiles import (
 from tablesift.operators.results import top_n
 from tablesift.session import materialize, read_table, work_path, written
 from tablesift.sources.delimited import drop_header_rows
+from tablesift.sources.records import read_records
 
 META = ("row_id", "source_file", "line_no")
 # Number columns of a valuation line, by kind.
@@ -64,6 +66,12 @@ def kept_lines(spark: SparkSession, folder: str) -> DataFrame:
     return drop_header_rows(rows, fields_of(rows))
 
 
+def read_valuation_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of the yearly files under ``path`` with the file and line it starts on; a
+    file's first line is its header, later repeats of it are kept."""
+    return read_records(spark, path).withColumnRenamed("file", "source_file")
+
+
 def drop_header_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     return kept_lines(spark, folder)
 
@@ -306,3 +314,77 @@ def encoder_drift_job(spark: SparkSession, folder: str) -> DataFrame:
     lines = kept_lines(spark, folder).withColumn("_fy", fiscal_year())
     return encoder_drift(lines.filter(F.col("_fy").between(2021, 2023)).drop("_fy"),
                          lines.filter(F.col("_fy") == 2024).drop("_fy"))
+
+
+# ---------------------------------------------------------------------------
+# Column actions over the years
+
+
+def column_plan_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field's clean-up action after each fiscal year's files, from stored profiles: the lines of a
+    file are read when it arrives and never again."""
+    lines, path = kept_lines(spark, folder), work_path(spark, "column-profiles")
+    files = lines.select("source_file", fiscal_year().alias("year")).distinct().collect()
+    for year in sorted({f.year for f in files}):
+        arrived = lines.filter(F.col("source_file").isin([f.source_file for f in files if f.year == year]))
+        add_files(arrived, fields_of(lines), "source_file", path)
+    return running_plans(stored_profiles(spark, path), fiscal_year("file")).withColumnRenamed("period", "fiscal_year")
+
+
+# ---------------------------------------------------------------------------
+# Comparable rentals, market values
+
+#: Details of a comparable rental that its own lines hold as well.
+DETAILS = ["address", "neighborhood", "building_class", "year_built", "total_units", "gross_sqft"]
+
+
+def restore_comparables(lines: DataFrame) -> DataFrame:
+    """``lines`` with missing details of comparables filled in from the comparable's own latest line that has
+    them, and ``restored``, an array of ``(column, value, source_row_id)`` with one entry per cell that
+    was missing. Value and source are NULL where no line has the detail."""
+    latest = (lines.filter(~is_missing_text("boro_block_lot")).groupBy(F.col("boro_block_lot").alias("_code"))
+              .agg(*[F.max(F.when(~is_missing_text(d), F.struct(fiscal_year().alias("year"), "row_id", F.col(d).alias("value"))))
+                     .alias(f"_{d}") for d in DETAILS]))
+    out, cells = lines, []
+    for comp in ("comp1", "comp2"):
+        # A missing code becomes one of its own, since equal ones would meet in one task.
+        code = F.col(f"{comp}_boro_block_lot")
+        own = F.when(is_missing_text(code), F.concat(F.lit("\0"), F.col("row_id").cast("string"))).otherwise(code)
+        found = latest.select("_code", *[F.col(f"_{d}").alias(f"_{comp}_{d}") for d in DETAILS])
+        out = out.withColumn("_code", own).join(found, "_code", "left").drop("_code")
+        cells += [f"{comp}_{d}" for d in DETAILS]
+    restored = F.array(*[F.when(is_missing_text(c), F.struct(F.lit(c).alias("column"), F.col(f"_{c}.value").alias("value"),
+                                                             F.col(f"_{c}.row_id").alias("source_row_id"))) for c in cells])
+    filled = {c: F.when(is_missing_text(c), F.coalesce(F.col(f"_{c}.value"), F.col(c))).otherwise(F.col(c)) for c in cells}
+    return out.select(*[filled[c].alias(c) if c in filled else F.col(c) for c in lines.columns],
+                      F.filter(restored, lambda r: r.isNotNull()).alias("restored"))
+
+
+def restore_comparables_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the valuation lines with restored comparables; return the cells that were missing."""
+    lines = written(spark, "restored-valuations", lines=restore_comparables(kept_lines(spark, folder)))["lines"]
+    return lines.select("row_id", F.inline("restored"))
+
+
+def market_value_scores(typed: DataFrame) -> DataFrame:
+    """``(boro_block_lot, fiscal_year, row_id, full_market_value, usual_value, factor)``: how many times each
+    property's value is above or below the median of its other years. A year counts by its last line, and
+    properties with a single year are left out."""
+    years = (typed.filter("full_market_value > 0").groupBy("boro_block_lot", "fiscal_year")
+             .agg(F.max(F.struct("row_id", "full_market_value")).alias("last"))
+             .select("boro_block_lot", F.struct("fiscal_year", "last.*").alias("year")))
+    # A property has as many entries as there are fiscal years.
+    lots = years.groupBy("boro_block_lot").agg(F.collect_list("year").alias("years")).filter(F.size("years") > 1)
+    each = lots.select("boro_block_lot", "years", F.inline("years"))
+    others = F.array_sort(F.transform(F.filter("years", lambda y: y["fiscal_year"] != F.col("fiscal_year")),
+                                      lambda y: y["full_market_value"].cast("double")))
+    n = F.size("others")
+    usual = (F.get("others", F.floor((n - 1) / 2).cast("int")) + F.get("others", F.floor(n / 2).cast("int"))) / 2
+    value = F.col("full_market_value")
+    return (each.withColumn("others", others).withColumn("usual_value", usual)
+            .select("boro_block_lot", "fiscal_year", "row_id", "full_market_value", "usual_value",
+                    F.greatest(value / F.col("usual_value"), F.col("usual_value") / value).alias("factor")))
+
+
+def market_value_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    return market_value_scores(validate_valuations(kept_lines(spark, folder))[0])

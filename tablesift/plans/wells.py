@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesift.functions.missing import is_missing_number
@@ -165,6 +165,38 @@ def unregistered_well_readings_job(spark: SparkSession, folder: str) -> DataFram
                                       F.max("read_at").alias("last_read_at"))
 
 
+def longest_silences(wells: DataFrame, one: DataFrame) -> DataFrame:
+    """``(well_id, silent_from, silent_until, silent_hours, n_readings)``: the longest time, the earliest of
+    equal ones, that each well sent no reading between the first and last of all readings.
+
+    Readings are first put in order within a month, so that a well of any size spreads over tasks."""
+    start, end = one.agg(F.min("read_at"), F.max("read_at")).first()
+    start, end = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    read = one.select("well_id", "read_at", F.trunc("read_at", "month").alias("month"))
+    by_month = Window.partitionBy("well_id", "month").orderBy("read_at")
+    within = read.select("well_id", F.col("read_at").alias("silent_from"), F.lead("read_at").over(by_month).alias("silent_until"))
+    months = read.groupBy("well_id", "month").agg(
+        F.min("read_at").alias("first"), F.max("read_at").alias("last"), F.count(F.lit(1)).alias("n"))
+    in_order = Window.partitionBy("well_id").orderBy("month")
+    before = months.select("well_id", F.coalesce(F.lag("last").over(in_order), start).alias("silent_from"),
+                           F.col("first").alias("silent_until"))
+    sums = months.groupBy("well_id").agg(F.max("last").alias("last"), F.sum("n").alias("n_readings"))
+    all_wells = wells.select("well_id").distinct().join(sums, "well_id", "left")
+    after = all_wells.select("well_id", F.coalesce("last", start).alias("silent_from"), end.alias("silent_until"))
+    span = F.timestamp_diff("MICROSECOND", F.col("silent_from"), F.col("silent_until"))
+    longest = (within.filter("silent_until IS NOT NULL").unionByName(before).unionByName(after).groupBy("well_id")
+               .agg(F.max(F.struct(span.alias("span"), F.timestamp_diff("MICROSECOND", F.col("silent_from"), start).alias("early"),
+                                   "silent_from", "silent_until")).alias("s")))
+    return all_wells.join(longest, "well_id").select(
+        "well_id", "s.silent_from", "s.silent_until", (F.col("s.span") / 3.6e9).alias("silent_hours"),
+        F.coalesce("n_readings", F.lit(0)).alias("n_readings"))
+
+
+def silent_wells_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The longest silence of every registered well."""
+    return longest_silences(read_table(spark, folder, "wells"), materialize(dedup_readings(readings(spark, folder))))
+
+
 def pairwise_well_distances_job(spark: SparkSession, folder: str) -> DataFrame:
     """Distance between every ordered pair of registered wells by latitude,
     longitude and elevation."""

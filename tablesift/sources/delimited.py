@@ -1,12 +1,8 @@
 """Delimited text as DataFrames.
 
-Two entry points:
-
-* ``read_delimited`` reads delimited files from storage with Spark's CSV
-  reader (header or positional names, text or inferred types).
-* ``parse_lines`` and the ``scan_*`` functions work on a table of raw lines
-  ``(file_name, line_no, line)``, the form a line reader or an ingestion log
-  delivers. They keep file and line numbers, which the CSV reader loses.
+``parse_lines`` and the ``scan_*`` functions work on a table of raw lines
+``(file_name, line_no, line)``, the form a line reader or an ingestion log
+delivers. ``records.read_records`` reads the files themselves.
 
 Line rules: one trailing carriage return is removed, fields are split on the
 separator, a field wrapped in double quotes is unquoted (a doubled quote
@@ -16,30 +12,17 @@ field is NULL. Fields keep their text exactly otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablesift.functions.missing import (
     INTEGER_PATTERN,
     NUMERIC_PATTERN,
-    is_missing_text,
     strip_space,
 )
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str = "\t", header: bool = True,
-                   infer: bool = False) -> DataFrame:
-    """Read quoted delimited text files. Without a header columns are ``_c0..``.
-
-    Empty and quoted-empty fields become NULL; a doubled quote inside a quoted
-    field stands for one quote.
-    """
-    return (spark.read.option("sep", sep).option("header", header).option("quote", '"')
-            .option("escape", '"').option("inferSchema", infer).option("mode", "PERMISSIVE")
-            .csv(path))
-
-
 def drop_header_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Remove rows in which every field of ``cols`` equals its own column name.
 
@@ -152,8 +135,3 @@ def scan_inferred(lines: DataFrame, names: list[str] | None = None, sep: str = "
         else:
             out.append(c.alias(n))
     return rows.select("file_name", "line_no", *out)
-
-
-def first_field_missing() -> Column:
-    """True where the line's first field is missing (blank lines included)."""
-    return is_missing_text(field(0))
