@@ -67,9 +67,3 @@ def scored_view(df: DataFrame, scores: DataFrame, name: str, id_col: str = "id")
     joined = df.join(scores, id_col)
     joined.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
-
-
-def explode_vector(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
-    """``(id, dim, value)`` rows from an array column."""
-    return df.select(F.col(id_col), F.posexplode(vec_col).alias("dim", "value")).withColumn(
-        "dim", F.col("dim").cast(T.LongType()))

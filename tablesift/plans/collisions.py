@@ -195,36 +195,24 @@ def typed_collision_points(spark: SparkSession, folder: str, max_levels: int = 1
                                    *[f.alias(f"x{i}") for i, f in enumerate(feats)]))
 
 
-def random_starts(points: DataFrame, k: int, seed: int) -> np.ndarray:
-    """k distinct vectors in a seeded hash order (a repeatable random draw);
-    the first j of them start the model with j centres."""
-    dims = [c for c in points.columns if c != "id"]
-    rows = (points.select(*dims).distinct()
-            .withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in dims]))
-            .orderBy("_h").limit(k).collect())
-    if len(rows) < k:
-        raise ValueError(f"fewer than k={k} distinct vectors")
-    return np.array([[r[c] for c in dims] for r in rows], dtype=np.float64)
-
-
-def _random_start_fits(spark: SparkSession, folder: str, seed: int, ks=range(1, 11)):
+def _fits(spark: SparkSession, folder: str, seed: int, ks=range(1, 11)) -> tuple[DataFrame, dict[int, np.ndarray]]:
+    """The encoded reports, and a model for every k, fitted together from random starts far apart."""
     pts = typed_collision_points(spark, folder)
-    ks = list(ks)
-    starts = random_starts(pts, max(ks), seed)
+    starts = km.oversampled_starts(pts, max(ks), seed=seed)
     return pts, km.lloyd_many(pts, {k: starts[:k] for k in ks})
 
 
 def kmeans_outlier_job(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
-    """Sweep k = 1..10 (costs kept for choosing k), fit k = 3 and 4 from
-    random starts, and report the 20 reports farthest from their k = 4
-    centre."""
-    pts, fits = _random_start_fits(spark, folder, seed)
-    a = km.kmeans_assign(pts, fits[4])
-    top = top_n(a, "dist", 20, "id")
-    return top.select(F.col("id").alias("collision_id"), "rank", "cluster_id", "dist")
+    """The 20 reports farthest from their k = 4 centre. Beside them, the cost of every k from 1 to 10 is
+    written, for choosing k, and the centres for k = 3 and 4."""
+    pts, fits = _fits(spark, folder, seed)
+    top = top_n(km.kmeans_assign(pts, fits[4]), "dist", 20, "id")
+    return written(spark, "collision-clusters", costs=km.kmeans_costs(pts, fits),
+                   centers=km.centers_table(spark, {k: fits[k] for k in (3, 4)}),
+                   outliers=top.select(F.col("id").alias("collision_id"), "rank", "cluster_id", "dist"))["outliers"]
 
 
 def kmeans_cost_curve(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
     """``(k, sum_dist, sum_sq_dist)`` for k = 1..10 from random starts."""
-    pts, fits = _random_start_fits(spark, folder, seed)
+    pts, fits = _fits(spark, folder, seed)
     return km.kmeans_costs(pts, fits)
