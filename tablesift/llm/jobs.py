@@ -39,7 +39,8 @@ def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in fixed],
                         F.sha2(personal_data.listing(*fixed), 256).alias("base_sha256"),
                         personal_data.listing(*personal_data.KINDS).alias("spans"),
-                        F.size("id").cast("long").alias("n_id"))
+                        F.size("id").cast("long").alias("n_id"),
+                        F.size(F.concat(*personal_data.KINDS)).cast("long").alias("n_spans"))
 
 
 def near_copies_job(spark: SparkSession, folder: str) -> DataFrame:

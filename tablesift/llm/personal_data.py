@@ -1,12 +1,12 @@
 """Personal data found by patterns and, from there, by context.
 
 Four kinds of identifiers have a fixed form: e-mail addresses, IP addresses,
-payment cards and phone numbers. They are the seeds of a bootstrapped search for
-identifiers of unknown form: the word before an entity is a lexical pattern
+payment cards and phone numbers. Credentials are known by their looks: a long random
+value that a label assigns. All are the seeds of a bootstrapped search for identifiers of unknown form: the word before an entity is a lexical pattern
 ("passport", "id:"), and patterns and the values after them form a graph. In turn,
 a pattern is scored by the share of all its occurrences in the corpus that known
 values follow, and a value by the patterns it follows. Values after patterns that
-end up with a high score are personal data too, of the kind ``id``.
+end up with a high score are personal data too, of the kind ``id``, as credentials are. They hold at least one digit.
 
 Everything runs as DataFrame expressions in the JVM. NULL texts are empty. Rows
 are told apart by a key of their own, so ids may be NULL or repeated.
@@ -29,7 +29,7 @@ _EMAIL = rf"@{_HOST}++(?:\.{_HOST}++)++"
 _IP = r"\.[0-9]++\.[0-9]++\.[0-9]++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _TOKEN = r"[A-Za-z0-9_-]"
-_LONG_NUMBER = r"(?:[A-Za-z_-]*+[0-9]){5}"
+_WITH_DIGIT = r"[A-Za-z_-]*+[0-9]"
 
 #: Per kind: a cheap test that a text may have a match, what can lie between two
 #: matches, and the match. What lies between is consumed whole runs at a time, so
@@ -39,7 +39,7 @@ PATTERNS = {
     "ip": (r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]", rf"(?:[^0-9]++|[0-9]++(?!{_IP}))*+", rf"[0-9]++{_IP}"),
     "card": (r"[0-9](?:[\x20-]?[0-9]){11}", r"(?:[^0-9]++|[0-9](?![\x20-]?[0-9]))*+", r"[0-9](?:[\x20-]?+[0-9])++"),
     "phone": (r"\+[0-9]", rf"(?:[^+]++|\+(?!{_PHONE[2:]}))*+", _PHONE),
-    "id": (r"[0-9]", rf"(?:[^A-Za-z0-9_-]++|(?!{_LONG_NUMBER}){_TOKEN}++)*+", rf"{_TOKEN}++"),
+    "id": (r"[0-9]", rf"(?:[^A-Za-z0-9_-]++|(?!{_WITH_DIGIT}){_TOKEN}++)*+", rf"{_TOKEN}++"),
 }
 
 #: A context: a word with the punctuation right after it, or punctuation alone. A value may
@@ -48,7 +48,16 @@ PATTERNS = {
 _IN_WORD = r"[-_@&+%[^\x20\x09-\x0D\p{P}\p{S}]]"
 _OPENING = r"""\p{Ps}\p{Pi}"'`"""
 _AFTER_WORD = rf"[\p{{P}}\p{{S}}&&[^-_@&+%{_OPENING}]]"
-CONTEXT = rf"(?:{_IN_WORD}(?:{_IN_WORD}|[./'’](?=\p{{L}}))*+{_AFTER_WORD}*+|{_AFTER_WORD}++)"
+_WORD = rf"{_IN_WORD}(?:{_IN_WORD}|[./'’](?=\p{{L}}))*+{_AFTER_WORD}*+"
+CONTEXT = rf"(?:{_WORD}|{_AFTER_WORD}++)"
+#: What may stand between a context and its value, the last word before that, and the context at its end.
+#: Each is tried at few positions, so a gap of any length is searched whole.
+_SPACE = r"\x20\x09-\x0D"
+_SKIPPED = rf"(?<![{_SPACE}{_OPENING}])[{_SPACE}{_OPENING}]++$"
+_LAST_WORD = rf"(?<![^{_SPACE}])[^{_SPACE}]++$"
+_LAST_CONTEXT = rf"((?<!{_IN_WORD}){_WORD}|{_AFTER_WORD}++)$"
+#: A credential: 20 characters or more with digits between letters, after ``=`` or ``:``.
+_RANDOM = r"^(?=.*[0-9][A-Za-z]+[0-9])[A-Za-z0-9_-]*[A-Za-z0-9]{20}"
 
 _SPAN = "struct<start:int,end:int,value:string,before:string>"
 
@@ -66,7 +75,8 @@ def matches(text: Column, kind: str) -> Column:
         gap, value = pair["gap"], pair["value"]
         start = found["at"] + F.length(gap)
         end = start + F.length(value)
-        before = F.lower(F.regexp_extract(F.right(gap, F.lit(80)), rf"({CONTEXT})[\x20\x09-\x0D{_OPENING}]*$", 1))
+        word = F.regexp_extract(F.regexp_replace(gap, _SKIPPED, ""), _LAST_WORD, 0)
+        before = F.lower(F.regexp_extract(word, _LAST_CONTEXT, 1))
         span = F.struct(start.alias("start"), end.alias("end"), value.alias("value"), before.alias("before"))
         return F.struct(end.alias("at"), F.concat(found["spans"], F.array(span)).alias("spans"))
 
@@ -96,9 +106,14 @@ def valid(kind: str, span: Column) -> Column:
     return F.lit(True)
 
 
+def credential(span: Column) -> Column:
+    """Whether a value looks random and a label assigns it, as in ``token = "4f0c.."``."""
+    return span["value"].rlike(_RANDOM) & span["before"].rlike("[=:]$")
+
+
 def entities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(row, doc_id, email, ip, card, phone, id)``: arrays of valid matches. ``id``
-    holds candidates, tokens with at least five digits that no entity overlaps."""
+    holds candidates, tokens with a digit that no entity overlaps."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     raw = docs.select(F.col(id_col).alias("doc_id"), *[matches(text, k).alias(k) for k in KINDS])
     found = raw.select("doc_id", "id", *[F.filter(k, partial(valid, k)).alias(k) for k in KINDS[:-1]])
@@ -112,7 +127,7 @@ def telling_patterns(found: DataFrame, docs: DataFrame, text_col: str = "text",
     ``least_score`` of the time, seen before ``least_values`` different values or more."""
     spans = found.select(F.explode(F.concat(
         F.transform(F.concat(*KINDS[:-1]), lambda s: F.struct(s["before"].alias("before"), s["value"].alias("value"), F.lit(1.0).alias("seed"))),
-        F.transform("id", lambda s: F.struct(s["before"].alias("before"), s["value"].alias("value"), F.lit(0.0).alias("seed"))))).alias("s"))
+        F.transform("id", lambda s: F.struct(s["before"].alias("before"), s["value"].alias("value"), credential(s).cast("double").alias("seed"))))).alias("s"))
     edges = (spans.select("s.*").filter("before <> ''").groupBy("before", "value")
              .agg(F.count("*").alias("n"), F.max("seed").alias("seed")))
     patterns = edges.groupBy("before").agg(F.count("*").alias("values")).filter(F.col("values") >= least_values)
@@ -135,7 +150,8 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``(start, end, value, before)``, positions counted in characters."""
     found = stored(entities(docs, id_col, text_col), "entities")
     good = telling_patterns(found, docs, text_col)
-    new = (found.select("row", F.explode("id").alias("s")).join(good, F.col("s.before") == good["before"])
+    new = (found.select("row", F.explode("id").alias("s")).join(good, F.col("s.before") == good["before"], "left")
+           .filter(good["before"].isNotNull() | credential(F.col("s")))
            .groupBy("row").agg(F.array_sort(F.collect_list("s")).alias("new")))
     return (found.join(new, "row", "left").select(
         "doc_id", *KINDS[:-1], F.coalesce("new", F.array().cast(f"array<{_SPAN}>")).alias("id")))

@@ -241,6 +241,16 @@ def test_values_attached_to_their_context(spark, label):
     assert [[s.value for s in got[i]] for i in range(12)] == [[f"4000{i:04d}"] for i in range(12)]
 
 
+def test_credentials_and_short_identifiers(spark):
+    # All values are made up for the test.
+    rows = [(i, f'x token = "{"ab1c2d3e4f" * 3}{i}" y') for i in range(6)]
+    rows += [(20 + i, f"desk{' ' * 200}'k-{i}' or the year 1999, room {i} and commit {'ab1c2d3e4f' * 3}") for i in range(9)]
+    rows += [(50 + i, f"desk 10.0.0.{i} and more") for i in range(40)]
+    got = {r.doc_id: [s.value for s in r.id] for r in personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(6)] == [["ab1c2d3e4f" * 3 + str(i)] for i in range(6)]
+    assert [got[20 + i] for i in range(9)] == [[f"k-{i}"] for i in range(9)]
+
+
 def test_toxic_segments_and_held_out_accuracy(spark):
     assert toxicity.best_segments([2, 4, 50], [3.0, 2.0, 1.0], -0.5) == [(2, 5, 4.5), (50, 51, 1.0)]
     rng = random.Random(1)
