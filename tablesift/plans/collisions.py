@@ -19,12 +19,12 @@ from tablesift.operators.encoding import (
     one_hot_long,
 )
 from tablesift.operators.lof import (
-    lof_from_edges,
+    lof,
     lof_with_self,
     local_reachability_density,
     reach_distances,
 )
-from tablesift.operators.neighbors import k_distance, knn, to_points
+from tablesift.operators.neighbors import k_distance, knn, knn_lists, to_points
 from tablesift.operators.profiles import null_profile
 from tablesift.operators.results import top_n, with_row_id
 from tablesift.session import materialize, read_table, written
@@ -119,7 +119,7 @@ def local_reachability_density_job(spark: SparkSession, folder: str, k: int = 20
 
 
 def lof_scores_job(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    return lof_from_edges(_location_edges(spark, folder, k), k)
+    return lof(location_points(spark, folder), k)
 
 
 # ---------------------------------------------------------------------------
@@ -151,7 +151,7 @@ def kdistance_indexed_job(spark: SparkSession, folder: str, k_total: int = 25) -
     """Ten reports farthest from their (K-1)-th nearest other report, each row
     counting as its own first of K neighbours."""
     pts = encoded_collisions(spark, folder)
-    kd = k_distance(knn(pts, k_total - 1))
+    kd = k_distance(knn_lists(pts, k_total - 1))
     top = top_n(kd, "k_distance", 10, "id")
     return top.select(F.col("id").alias("collision_id"), "rank",
                       F.col("k_distance").alias("score"))

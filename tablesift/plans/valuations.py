@@ -22,7 +22,7 @@ from tablesift.operators.encoding import (
     sample_levels,
 )
 from tablesift.operators.lof import lof
-from tablesift.operators.neighbors import k_distance, knn
+from tablesift.operators.neighbors import k_distance, knn_lists
 from tablesift.operators.profiles import (
     drop_sparse_columns,
     missing_profile,
@@ -172,7 +172,7 @@ def encoded_points(spark: SparkSession, folder: str) -> DataFrame:
 def kdistance_allpairs_job(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The ten lines farthest from their k-th nearest neighbour after encoding."""
     pts = encoded_points(spark, folder)
-    kd = k_distance(knn(pts, k))
+    kd = k_distance(knn_lists(pts, k))
     top = top_n(kd, "k_distance", 10, "id")
     return top.select(F.col("id").alias("row_id"), "rank", "k_distance", "neighbors")
 
