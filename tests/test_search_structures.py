@@ -69,3 +69,30 @@ def test_dense_cells_are_core_without_counting(spark):
     assert {roles[i] for i in range(3001)} == {(0, "core")}
     assert [roles[i][1] for i in range(3001, 3004)] == ["noise"] * 3
     assert {r.id for r in db.noise_points(points, 1.0, 4).collect()} == {i for i, r in roles.items() if r[1] == "noise"}
+
+
+def _stored(monkeypatch):
+    """The sizes of the tables that DBSCAN stores from now on."""
+    sizes, store = [], db.materialize
+
+    def materialize(df):
+        out = store(df)
+        sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(db, "materialize", materialize)
+    return sizes
+
+
+def test_counts_across_blocks_with_ties_at_eps(spark, monkeypatch):
+    monkeypatch.setattr(db, "LEAF_ROWS", 40)
+    monkeypatch.setattr(db, "BLOCK_ROWS", 300)
+    rng = np.random.default_rng(6)
+    xs = np.vstack([rng.integers(0, 12, size=(2500, 3)), rng.normal(size=(500, 3)) * 3 + 0.1, rng.uniform(-1e7, 1e7, size=(60, 3))])
+    want = (((xs[:, None] - xs[None]) ** 2).sum(2) <= 25.0).sum(1)
+    vectors = db._Vectors(_points(spark, xs), 5.0)
+    sizes = _stored(monkeypatch)
+    got = {r.id: r.n_neighbors for r in vectors.to_ids(vectors.counts(vectors.all)).collect()}
+    assert [got[i] for i in range(len(xs))] == list(want)
+    # Nothing is stored for every leaf at the rim of eps.
+    assert sum(sizes) <= len(xs)
