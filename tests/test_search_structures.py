@@ -96,3 +96,13 @@ def test_counts_across_blocks_with_ties_at_eps(spark, monkeypatch):
     assert [got[i] for i in range(len(xs))] == list(want)
     # Nothing is stored for every leaf at the rim of eps.
     assert sum(sizes) <= len(xs)
+
+
+def test_largest_cluster_waits_to_be_found(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    xs = np.vstack([rng.uniform(0, 3, size=(2000, 2)), rng.uniform(0, 0.5, size=(50, 2)) + [3.6, 0], rng.uniform(0, 0.5, size=(50, 2)) + 20])
+    asked, links = [], db._Vectors.links
+    monkeypatch.setattr(db._Vectors, "links", lambda v, queries, core: asked.append(queries.count()) or links(v, queries, core))
+    clusters = {r.id: r.cluster_id for r in db.dbscan(_points(spark, xs), 1.0, 4).collect()}
+    assert [clusters[i] for i in range(len(xs))] == [0] * 2050 + [2050] * 50
+    assert asked[-1] == 50
