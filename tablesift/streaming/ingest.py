@@ -25,7 +25,7 @@ from tablesift.functions.missing import is_missing_number
 from tablesift.operators import kmeans as km
 from tablesift.plans import exports as ex
 from tablesift.plans import wells as w
-from tablesift.session import exists
+from tablesift.session import exists, materialize
 
 
 def parquet_stream(spark: SparkSession, folder: str, name: str,
@@ -180,8 +180,8 @@ def ingest_exports_batch(target: str) -> Callable[[DataFrame, int], None]:
 
 def fit_and_save_centers(history: DataFrame, k: int, path: str) -> None:
     """Fit k-means on the history points (first k distinct vectors as starts)
-    and save the centres as a table."""
-    centers = km.kmeans_fit(history, k)
+    and save the centres as a table. Every round reads the points, so they are stored first."""
+    centers = km.kmeans_fit(materialize(history), k)
     km.centers_table(history.sparkSession, {k: centers}).write.mode("overwrite").parquet(path)
 
 
@@ -200,13 +200,12 @@ def score_batch(centers, scored_table: str, split_at, until
         spark = batch.sparkSession
         pts = w.reading_points(batch, drop_zero=True)
         pts = pts.filter((F.col("read_at") >= F.lit(split_at)) & (F.col("read_at") < F.lit(until)))
-        months = _months_of(pts)
+        scored = materialize(km.kmeans_assign(pts.withColumn("read_month", _month()), centers, "read_month")
+                             .withColumnRenamed("id", "reading_id"))
+        months = [r[0] for r in scored.select("read_month").distinct().collect()]
         if not months:
             return
         seen = _existing(spark, scored_table, months, ["reading_id"])
-        scored = km.kmeans_assign(w.coords(pts), centers).join(
-            pts.select("id", _month().alias("read_month")), "id")
-        scored = scored.withColumnRenamed("id", "reading_id")
         if seen is not None:
             scored = scored.join(seen, "reading_id", "left_anti")
         _append_by_month(scored, scored_table)

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tablesift.plans import exports as ex
@@ -68,3 +69,30 @@ def test_export_ingest_is_idempotent(spark, tmp_path):
     assert good.depth_ft.tolist() == [1.0, 1.5]
     quarantine = spark.read.parquet(f"{target}/quarantine").toPandas()
     assert sorted(quarantine.line_no) == [4, 5, 8]
+
+
+def test_centers_are_fitted_with_one_read_of_the_history(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    xs = [0.0, 1.0, 2.0, 3.0, 50.0, 51.0, 52.0, 90.0]
+    points = spark.createDataFrame(list(enumerate(xs)), "id long, x0 double").mapInPandas(counted, "id long, x0 double")
+    st.fit_and_save_centers(points, 2, str(tmp_path / "model"))
+    assert sorted(c[0] for c in st.load_centers(spark, str(tmp_path / "model"))) == [1.5, 60.75]
+    assert read.value == len(xs)
+
+
+def test_scored_readings_are_written_once(spark, tmp_path):
+    src, table = str(tmp_path / "src"), str(tmp_path / "scored")
+    landing = os.path.join(src, "well_readings.parquet")
+    centers = np.array([[0.0, 2, 3, 4, 7, 1], [10.0, 2, 3, 4, 7, 1]])
+    for rows in ([reading(2, 1, 1), reading(4, 2, 5, 9.0)], [reading(2, 1, 90), reading(6, 1, 3, 7.0), reading(8, 31, 3)]):
+        spark.createDataFrame(rows, SCHEMA).write.mode("append").parquet(landing)
+        st.run_stream(st.parquet_stream(spark, src, "well_readings"),
+                      st.score_batch(centers, table, dt.datetime(2023, 1, 1), dt.datetime(2023, 1, 31)), str(tmp_path / "ckpt"))
+    got = spark.read.parquet(table).select("reading_id", "cluster_id", "dist").collect()
+    assert sorted(map(tuple, got)) == [(2, 0, 1.0), (4, 1, 1.0), (6, 1, 3.0)]
