@@ -216,27 +216,32 @@ class KnnIndex:
     def __init__(self, data: DataFrame, k_max: int, leaf_rows: int = 768):
         self.dims = dims_of(data)
         self.k_max = k_max
-        self.tree, self.placed = BoxTree.grow(data.select("id", *self.dims), self.dims, leaf_rows)
+        self.tree, self.placed = BoxTree.grow(data.select("id", *self.dims), self.dims, leaf_rows, 2 * leaf_rows)
+        sizes = self.tree.total["n"]
+        self.size = int(sizes[0])
         # Only piles of equal points make a leaf larger, and k + 1 of them are enough.
-        large = self.placed.groupBy("leaf").count().filter(F.col("count") > 2 * leaf_rows).select("leaf")
-        trimmed = self.placed
-        if not (large := materialize(large)).isEmpty():
+        large = np.flatnonzero((self.tree.left < 0) & (sizes > self.tree.most))
+        self.trimmed, points = len(large) > 0, self.placed
+        if self.trimmed:
+            large = F.broadcast(data.sparkSession.createDataFrame([(int(leaf),) for leaf in large], "leaf int"))
             by_vector = Window.partitionBy(*self.dims).orderBy("id")
-            piles = (self.placed.join(F.broadcast(large), "leaf", "left_semi").withColumn("_rn", F.row_number().over(by_vector))
+            piles = (points.join(large, "leaf", "left_semi").withColumn("_rn", F.row_number().over(by_vector))
                      .filter(F.col("_rn") <= k_max + 1).drop("_rn"))
-            trimmed = materialize(self.placed.join(F.broadcast(large), "leaf", "left_anti").unionByName(piles))
-        self._open(trimmed.select(F.col("id").alias("nid"), *[F.col(c).alias(f"y{c[1:]}") for c in self.dims], "leaf"))
+            points = materialize(points.join(large, "leaf", "left_anti").unionByName(piles))
+        self._open(points.select(F.col("id").alias("nid"), *[F.col(c).alias(f"y{c[1:]}") for c in self.dims], "leaf"),
+                   measured=not self.trimmed)
 
-    def _open(self, data: DataFrame) -> None:
+    def _open(self, data: DataFrame, measured: bool = False) -> None:
         self.data, self.spark = data, data.sparkSession
         self.ycols = [f"y{c[1:]}" for c in self.dims]
-        self.tree.measure(data, self.ycols, {"n": (F.count(F.lit(1)), np.add)})
+        if not measured:
+            self.tree.measure(data, self.ycols, {"n": (F.count(F.lit(1)), np.add)})
         if not self.tree.total["n"][0]:
             raise ValueError("the searched table is empty")
         # Small tables are cut into more blocks, so that all cores have some, but not into blocks
         # that are small beside k: most queries would have neighbours elsewhere.
         share = max(MIN_BLOCK, 64 * self.k_max, self.tree.total["n"][0] // (2 * self.spark.sparkContext.defaultParallelism))
-        self.block = self.tree.blocks(max(1, min(BLOCK_VALUES // len(self.dims), share)))
+        self.block = self.tree.blocks(max(1, min(BLOCK_VALUES // len(self.dims), MAX_QUERIES, share)))
         # Blocks take long for their bytes: a fixed number of partitions keeps them apart.
         self.partitions = min(int(self.spark.conf.get("spark.sql.shuffle.partitions")),
                               2 * len(np.unique(self.block[self.tree.left < 0])))
@@ -272,9 +277,11 @@ class KnnIndex:
         """
         return as_edges(self.search_lists(queries, k, exclude_self))
 
-    def search_lists(self, queries: DataFrame, k: int, exclude_self: bool, error: float = 0.0) -> DataFrame:
+    def search_lists(self, queries: DataFrame | None, k: int, exclude_self: bool, error: float = 0.0) -> DataFrame:
         """What ``search`` finds with one row per query: ``(id, part, nids, d2s)``, neighbour
         ids and squared distances in order. Queries of one ``part`` are near each other.
+        Without ``queries``, the points that the index was built from are searched for; they are then
+        sent to their blocks once, not as queries and as points.
 
         With an ``error`` above 0, distances may exceed the true ones by that share."""
         if k > self.k_max:
@@ -284,9 +291,10 @@ class KnnIndex:
         tops = F.broadcast(self.spark.createDataFrame(
             pd.DataFrame({"leaf": np.flatnonzero(tree.left < 0), "block": block[tree.left < 0]}), "leaf int, block int"))
         data = self.data.join(tops, "leaf").select(*self.data.columns, F.col("block").alias("block"))
-        asked = queries.select("id", *dims).withColumn("leaf", tree.leaf()).join(tops, "leaf")
+        # New column names keep the points apart from themselves as queries.
+        asked = (self.placed.select(*[F.col(c).alias(c) for c in ("id", *dims, "leaf")]) if queries is None else
+                 queries.select("id", *dims).withColumn("leaf", tree.leaf())).join(tops, "leaf")
         spread = lambda df: df.repartition(self.partitions, "block", "chunk")
-        qa, da = map(spread, in_chunks(self.spark, asked, data, MAX_QUERIES, by="block"))
 
         def answer(ids: np.ndarray, counts, nids, d2s) -> tuple:
             """Lists without the query itself, cut to k."""
@@ -325,8 +333,16 @@ class KnnIndex:
         found_schema = pa.schema([("id", pa.int64()), ("part", pa.int64()), ("nids", item(pa.int64())), ("d2s", item(pa.float64()))])
         home_schema = pa.schema([*found_schema, ("x", item(pa.float64())), ("others", item(pa.int32()))])
         found = "id long, part long, nids array<long>, d2s array<double>"
-        home = materialize(qa.groupBy("block", "chunk").cogroup(da.groupBy("block", "chunk")).applyInArrow(
-            home_search, f"{found}, x array<double>, others array<int>"))
+        home_columns = f"{found}, x array<double>, others array<int>"
+        if queries is None and not self.trimmed:
+            def search_itself(key: tuple, points: pa.Table) -> pa.Table:
+                return home_search(key, points, points.select(["id", "leaf", *dims]).rename_columns(["nid", "leaf", *index.ycols]))
+
+            home = spread(asked.withColumn("chunk", F.lit(0))).groupBy("block", "chunk").applyInArrow(search_itself, home_columns)
+        else:
+            qa, da = map(spread, in_chunks(self.spark, asked, data, MAX_QUERIES, by="block"))
+            home = qa.groupBy("block", "chunk").cogroup(da.groupBy("block", "chunk")).applyInArrow(home_search, home_columns)
+        home = materialize(home)
         done, rest = home.filter("x IS NULL").select("id", "part", "nids", "d2s"), home.filter("x IS NOT NULL")
 
         def far_search(key: tuple, q: pa.Table, d: pa.Table) -> pa.Table:
@@ -376,7 +392,7 @@ def approximate_knn(points: DataFrame, k: int, error: float = 0.1, lists: bool =
     bring its farthest neighbour closer by more than the share ``error``. So no distance exceeds
     the true one by more than that, and few points are sent to other blocks.
     """
-    found = KnnIndex(points, k, **index_options).search_lists(points, k, exclude_self=True, error=error)
+    found = KnnIndex(points, k, **index_options).search_lists(None, k, exclude_self=True, error=error)
     return found if lists else as_edges(found)
 
 
@@ -393,10 +409,10 @@ def knn(points: DataFrame, k: int, **index_options) -> DataFrame:
 
 def knn_lists(points: DataFrame, k: int, **index_options) -> DataFrame:
     """What ``knn`` finds with one row per point, see ``KnnIndex.search_lists``."""
-    n = points.count()
-    if n <= k:
-        raise ValueError(f"need more than k={k} points, got {n}")
-    return KnnIndex(points, k, **index_options).search_lists(points, k, exclude_self=True)
+    index = KnnIndex(points, k, **index_options)
+    if index.size <= k:
+        raise ValueError(f"need more than k={k} points, got {index.size}")
+    return index.search_lists(None, k, exclude_self=True)
 
 
 def knn_search(queries: DataFrame, fitted: DataFrame, k: int, **index_options) -> DataFrame:

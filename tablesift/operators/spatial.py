@@ -1,7 +1,7 @@
 """Spatial partitioning for neighbour and range searches.
 
 A ``BoxTree`` is a k-d tree whose leaves hold a bounded number of points. It is grown
-in rounds: leaves that are measured to hold too many points are split further, by medians of a
+in rounds: leaves that hold too many points are split further, by medians of a
 bounded sample of their own points, taken in a task per leaf. Every node knows the
 bounding box and the totals of the points that really fell into it, so a search
 decides whole boxes at once and looks at points only in leaves that remain open.
@@ -28,10 +28,11 @@ MIN_SAMPLE = 24
 MAX_PAIRS = 1 << 20
 
 
-def _splits(points: np.ndarray, rows: int, leaf_rows: int) -> list[tuple[int, float, int, int]]:
-    """Nodes ``(dimension, value, left, right)`` of a tree over a sample of ``rows`` points;
-    a leaf has -1 as children. Points up to the value go left."""
-    nodes: list[tuple[int, float, int, int]] = [(0, 0.0, -1, -1)]
+def _splits(points: np.ndarray, rows: int, leaf_rows: int) -> list[tuple[int, float, int, int, int]]:
+    """Nodes ``(dimension, value, left, right, rows)`` of a tree over a sample of ``rows`` points;
+    a leaf has -1 as children. Points up to the value go left. A node's rows are an estimate."""
+    share = rows / len(points)
+    nodes: list[tuple[int, float, int, int, int]] = [(0, 0.0, -1, -1, rows)]
     open_ = [(0, np.arange(len(points)))]
     while open_:
         node, inside = open_.pop()
@@ -46,9 +47,10 @@ def _splits(points: np.ndarray, rows: int, leaf_rows: int) -> list[tuple[int, fl
             if not len(below):
                 continue
             value = below.max()
-        nodes[node] = d, float(value), len(nodes), len(nodes) + 1
-        open_ += [(len(nodes), inside[values <= value]), (len(nodes) + 1, inside[values > value])]
-        nodes += [(0, 0.0, -1, -1)] * 2
+        nodes[node] = d, float(value), len(nodes), len(nodes) + 1, nodes[node][4]
+        for side in (inside[values <= value], inside[values > value]):
+            open_.append((len(nodes), side))
+            nodes.append((0, 0.0, -1, -1, math.ceil(share * len(side))))
     return nodes
 
 
@@ -73,43 +75,54 @@ class BoxTree:
         self.value = np.zeros(1)
 
     @classmethod
-    def grow(cls, points: DataFrame, dims: list[str], leaf_rows: int) -> tuple["BoxTree", DataFrame]:
-        """A tree whose leaves hold at most ``leaf_rows`` of the points, and ``points`` with
-        their ``leaf``. Only equal points can make a leaf larger.
-
-        The points are read once a round and never written, so pass stored ones."""
-        tree = cls(dims)
-        placed = points.withColumn("leaf", F.lit(0))
-        split: set[int] = set()
+    def grow(cls, points: DataFrame, dims: list[str], leaf_rows: int, most: int = 0) -> tuple["BoxTree", DataFrame]:
+        """A measured tree whose leaves hold at most ``leaf_rows`` of the points, and ``points`` with
+        their ``leaf``. Leaves that turn out to hold more, but no more than ``most``, can stay as
+        they are. Only equal points can make a leaf larger.
+
+        The points are read a few times and never written, so pass stored ones. Only sampled points
+        are placed until the tree seems fine enough; then all are, and counted."""
+        tree, placed, n = cls(dims), points.withColumn("leaf", F.lit(0)), points.count()
+        leaf_rows = max(leaf_rows, math.ceil(2 * n / MAX_LEAVES))
+        tree.most = max(leaf_rows, most)
+        sizes, limit, measured, split = {0: n}, leaf_rows, False, set()
         while True:
-            sizes = {r["leaf"]: r["count"] for r in placed.groupBy("leaf").count().collect()}
-            leaf_rows = max(leaf_rows, math.ceil(2 * sum(sizes.values()) / MAX_LEAVES))
-            large = {leaf: n for leaf, n in sizes.items() if n > leaf_rows and leaf not in split}
-            if not large:
+            large = {leaf: n for leaf, n in sizes.items() if n > limit and leaf not in split}
+            if not large and measured:
                 return tree, placed
+            if not large:
+                tree.measure(placed, dims, {"n": (F.count(F.lit(1)), np.add)})
+                leaves = np.flatnonzero(tree.left < 0)
+                sizes, limit, measured = dict(zip(leaves.tolist(), tree.total["n"][leaves].tolist())), tree.most, True
+                continue
             split |= set(large)
-            shares = placed.sparkSession.createDataFrame(
-                [(int(leaf), int(n), min(1.0, SAMPLE_ROWS / n, 4 * MIN_SAMPLE / leaf_rows)) for leaf, n in large.items()],
-                "leaf int, n_rows long, share double")
-            sample = placed.join(F.broadcast(shares), "leaf").filter(F.rand(17) < F.col("share"))
+            rows = [(leaf, n, min(1.0, SAMPLE_ROWS / n, 4 * MIN_SAMPLE / leaf_rows)) for leaf, n in large.items()]
+            shares = F.broadcast(placed.sparkSession.createDataFrame(rows, "leaf int, n_rows long, share double"))
+            drawn = points.select(*dims, F.rand(17).alias("draw")).filter(F.col("draw") < max(r[2] for r in rows))
+            sample = drawn.withColumn("leaf", tree.leaf()).join(shares, "leaf").filter(F.col("draw") < F.col("share"))
 
             def divide(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
                 nodes = _splits(rows[dims].to_numpy(np.float64), int(rows["n_rows"].iloc[0]), leaf_rows)
                 return pd.DataFrame({"leaf": [key[0]], "nodes": [np.array(nodes, np.float64).ravel()]})
 
             found = sample.groupBy("leaf").applyInPandas(divide, "leaf int, nodes array<double>").collect()
+            sizes, measured = {}, False
             for row in sorted(found):
-                tree._attach(row["leaf"], np.array(row["nodes"]).reshape(-1, 4))
+                sizes |= tree._attach(row["leaf"], np.array(row["nodes"]).reshape(-1, 5))
             placed = points.withColumn("leaf", tree.leaf())
 
-    def _attach(self, leaf: int, nodes: np.ndarray) -> None:
-        """Put a subtree in the place of a leaf: its root there, the others at the end."""
-        child = nodes[:, 2:].astype(np.int64)
+    def _attach(self, leaf: int, nodes: np.ndarray) -> dict[int, int]:
+        """Put a subtree in the place of a leaf: its root there, the others at the end.
+        Returns the estimated rows of its leaves."""
+        at = np.append(leaf, len(self.dim) + np.arange(len(nodes) - 1))
+        child = nodes[:, 2:4].astype(np.int64)
         child = np.where(child < 0, -1, child - 1 + len(self.dim))
         for name, new in (("dim", nodes[:, 0]), ("value", nodes[:, 1]), ("left", child[:, 0]), ("right", child[:, 1])):
             old = getattr(self, name)
             old[leaf] = new[0]
             setattr(self, name, np.concatenate([old, new[1:].astype(old.dtype)]))
+        ends = child[:, 0] < 0
+        return dict(zip(at[ends].tolist(), nodes[ends, 4].astype(int).tolist()))
 
     def assign(self, x: np.ndarray) -> np.ndarray:
         """The leaf of each row of ``x``."""

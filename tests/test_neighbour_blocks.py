@@ -43,3 +43,16 @@ def test_approximate_distances_stay_within_the_error(crowd):
     got = nb.k_distance(nb.approximate_knn(points, 6, error=0.1, lists=True, leaf_rows=20)).toPandas().sort_values("id")
     true = np.sqrt(np.sort(d2, axis=1)[:, 5])
     assert (got.k_distance >= true).all() and (got.k_distance <= 1.1 * true + 1e-9).all()
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_points_searched_among_themselves_are_sent_once(spark, monkeypatch):
+    xs = np.random.default_rng(10).normal(size=(500, 3))
+    points = spark.createDataFrame([(i, *map(float, x)) for i, x in enumerate(xs)], "id long, x0 double, x1 double, x2 double")
+    plans, store = [], nb.materialize
+    monkeypatch.setattr(nb, "materialize", lambda df: (plans.append(_plan(df)), store(df))[1])
+    assert nb.knn_lists(points, 4, leaf_rows=50).count() == 500
+    assert "CoGroup" not in next(p for p in plans if "InArrow" in p)
