@@ -3,8 +3,10 @@
 import numpy as np
 import pytest
 
+from tablesift.operators import lof as lof_ops
 from tablesift.operators import neighbors as nb
 from tablesift.operators.lof import lof
+from tablesift.plans import wells
 
 
 @pytest.fixture
@@ -49,6 +51,15 @@ def _plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_lists_are_sent_only_from_the_edge_of_a_block(spark, monkeypatch):
+    xs = np.random.default_rng(9).uniform(size=(6000, 2))
+    points = spark.createDataFrame([(i, *map(float, x)) for i, x in enumerate(xs)], "id long, x0 double, x1 double")
+    sent, averaged = [], lof_ops._averaged
+    monkeypatch.setattr(lof_ops, "_averaged", lambda lists, *rest: (sent.append(lists.count()), averaged(lists, *rest))[1])
+    assert lof(points, 5, leaf_rows=100).count() == 6000
+    assert len(sent) == 2 and 0 < max(sent) < 3000
+
+
 def test_points_searched_among_themselves_are_sent_once(spark, monkeypatch):
     xs = np.random.default_rng(10).normal(size=(500, 3))
     points = spark.createDataFrame([(i, *map(float, x)) for i, x in enumerate(xs)], "id long, x0 double, x1 double, x2 double")
@@ -56,3 +67,11 @@ def test_points_searched_among_themselves_are_sent_once(spark, monkeypatch):
     monkeypatch.setattr(nb, "materialize", lambda df: (plans.append(_plan(df)), store(df))[1])
     assert nb.knn_lists(points, 4, leaf_rows=50).count() == 500
     assert "CoGroup" not in next(p for p in plans if "InArrow" in p)
+
+
+def test_wells_are_joined_once_before_their_search(spark, monkeypatch):
+    rows = [(i, w, *map(float, x)) for i, (w, x) in enumerate(zip([1] * 30 + [2] * 30 + [3] * 4, np.random.default_rng(11).normal(size=(64, 6))))]
+    points = spark.createDataFrame(rows, "id long, well_id long, " + ", ".join(f"x{i} double" for i in range(6)))
+    apart = wells._points_by_well(points, 5)
+    assert {r.id for r in apart.collect()} == set(range(60))
+    assert "Join" not in _plan(apart)
