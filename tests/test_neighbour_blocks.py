@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tablesift.operators import dbscan as db
 from tablesift.operators import lof as lof_ops
 from tablesift.operators import neighbors as nb
 from tablesift.operators.lof import lof
@@ -75,3 +76,11 @@ def test_wells_are_joined_once_before_their_search(spark, monkeypatch):
     apart = wells._points_by_well(points, 5)
     assert {r.id for r in apart.collect()} == set(range(60))
     assert "Join" not in _plan(apart)
+
+
+def test_noise_is_looked_up_without_sending_all_points(spark):
+    spots = [(0.0, 0.0)] * 20 + [(0.1, 0.0)] * 3 + [(50.0, 50.0)] * 2 + [(90.0, 0.0)]
+    points = spark.createDataFrame([(i, *x) for i, x in enumerate(spots)], "id long, x0 double, x1 double")
+    noise = db.noise_points(points, 1.0, 3)
+    assert {tuple(r) for r in noise.collect()} == {(23, 2), (24, 2), (25, 1)}
+    assert _plan(noise).count("Join") == 1
