@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesift.operators.spatial import BoxTree, in_chunks
-from tablesift.session import materialize
+from tablesift.session import stored as materialize
 
 #: Coordinates in a block of points that one task searches.
 BLOCK_VALUES = 400_000
@@ -210,7 +210,7 @@ class KnnIndex:
 
     Building it grows a ``BoxTree``. ``search`` can then be run for any number of query
     tables, and ``save`` keeps the index for later sessions. The points are read several
-    times and not written again, so pass stored ones.
+    times and not written again, so pass stored ones or such as follow from a table row by row.
     """
 
     def __init__(self, data: DataFrame, k_max: int, leaf_rows: int = 768):
@@ -277,13 +277,19 @@ class KnnIndex:
         """
         return as_edges(self.search_lists(queries, k, exclude_self))
 
-    def search_lists(self, queries: DataFrame | None, k: int, exclude_self: bool, error: float = 0.0) -> DataFrame:
+    def search_lists(self, queries: DataFrame | None, k: int, exclude_self: bool, error: float = 0.0,
+                     last: bool = False, settle=None, settled: str = "") -> DataFrame:
         """What ``search`` finds with one row per query: ``(id, part, nids, d2s)``, neighbour
         ids and squared distances in order. Queries of one ``part`` are near each other.
         Without ``queries``, the points that the index was built from are searched for; they are then
         sent to their blocks once, not as queries and as points.
 
-        With an ``error`` above 0, distances may exceed the true ones by that share."""
+        With an ``error`` above 0, distances may exceed the true ones by that share.
+
+        Lists take most of the space. With ``last``, only the last neighbour of each is sure to be
+        there. ``settle`` can work on the lists of a block before they are stored: it gets and returns
+        a table in which those with a null ``x`` are final, and adds the columns ``settled``. They
+        are null for queries whose neighbours lie in several blocks."""
         if k > self.k_max:
             raise ValueError("k is larger than the index was built for")
         kk = k + 1 if exclude_self else k
@@ -308,7 +314,7 @@ class KnnIndex:
         def home_search(key: tuple, q: pa.Table, d: pa.Table) -> pa.Table:
             top, chunk = key[0].as_py(), key[1].as_py()
             if not q.num_rows:
-                return pa.Table.from_pylist([], home_schema)
+                return settle(home_schema.empty_table()) if settle else home_schema.empty_table()
             inside, out = _Block(index, top, d, kk), []
             q = q.sort_by("leaf")
             for s in range(0, q.num_rows, BATCH):
@@ -323,17 +329,21 @@ class KnnIndex:
                 again = pd.Series(ids).duplicated(keep=False).to_numpy()
                 done = (away == 0) & ~again
                 counts, nids, d2s = answer(ids, counts, nids, d2s)
+                if last:
+                    row, ends = np.repeat(np.arange(len(ids)), counts), np.cumsum(counts) - 1
+                    keep = ~done[row] | (np.arange(len(row)) == ends[row])
+                    counts, nids, d2s = np.where(done, np.minimum(counts, 1), counts), nids[keep], d2s[keep]
                 out.append(pa.Table.from_arrays([
                     pa.array(ids), pa.array(np.full(len(x), top * 2**20 + chunk)), _lists(counts, nids), _lists(counts, d2s),
                     _lists(np.where(done, 0, len(dims) + 1), np.column_stack([x, r2])[~done].ravel(), done),
                     _lists(away, (pairs % len(block)).astype(np.int32), done)], schema=home_schema))
-            return pa.concat_tables(out)
+            return settle(pa.concat_tables(out)) if settle else pa.concat_tables(out)
 
         item = lambda kind: pa.list_(pa.field("element", kind))
         found_schema = pa.schema([("id", pa.int64()), ("part", pa.int64()), ("nids", item(pa.int64())), ("d2s", item(pa.float64()))])
         home_schema = pa.schema([*found_schema, ("x", item(pa.float64())), ("others", item(pa.int32()))])
         found = "id long, part long, nids array<long>, d2s array<double>"
-        home_columns = f"{found}, x array<double>, others array<int>"
+        home_columns = f"{found}, x array<double>, others array<int>{settled and ', '}{settled}"
         if queries is None and not self.trimmed:
             def search_itself(key: tuple, points: pa.Table) -> pa.Table:
                 return home_search(key, points, points.select(["id", "leaf", *dims]).rename_columns(["nid", "leaf", *index.ycols]))
@@ -343,7 +353,7 @@ class KnnIndex:
             qa, da = map(spread, in_chunks(self.spark, asked, data, MAX_QUERIES, by="block"))
             home = qa.groupBy("block", "chunk").cogroup(da.groupBy("block", "chunk")).applyInArrow(home_search, home_columns)
         home = materialize(home)
-        done, rest = home.filter("x IS NULL").select("id", "part", "nids", "d2s"), home.filter("x IS NOT NULL")
+        done, rest = home.filter("x IS NULL").drop("x", "others"), home.filter("x IS NOT NULL")
 
         def far_search(key: tuple, q: pa.Table, d: pa.Table) -> pa.Table:
             if not q.num_rows:
@@ -366,7 +376,7 @@ class KnnIndex:
         merged = (rest.select("id", "part", "nids", "d2s").unionByName(far).groupBy("id")
                   .agg(F.min("part").alias("part"), near.alias("near"))
                   .select("id", "part", F.col("near.nids").alias("nids"), F.col("near.d2s").alias("d2s")))
-        return done.unionByName(materialize(merged))
+        return done.unionByName(materialize(merged), allowMissingColumns=True)
 
 
 class _Plain:
@@ -383,19 +393,43 @@ def as_edges(lists: DataFrame) -> DataFrame:
         F.sqrt("near.d2s").alias("distance"), F.col("near.d2s").alias("d2"))
 
 
-def approximate_knn(points: DataFrame, k: int, error: float = 0.1, lists: bool = False, **index_options) -> DataFrame:
+def approximate_knn(points: DataFrame, k: int, error: float = 0.1, lists: bool = False, last: bool = False,
+                    **index_options) -> DataFrame:
     """``(id, neighbor_id, rank, distance, d2)``: k near other points of every point, nearly
     always the nearest; distances are exact, so a miss only overestimates. With ``lists``,
-    one row per point as ``search_lists`` gives it.
+    one row per point as ``search_lists`` gives it, if ``last`` only with the last neighbour.
 
     A point is compared with all of its own block, and with another block only where that could
     bring its farthest neighbour closer by more than the share ``error``. So no distance exceeds
     the true one by more than that, and few points are sent to other blocks.
     """
-    found = KnnIndex(points, k, **index_options).search_lists(None, k, exclude_self=True, error=error)
+    found = KnnIndex(points, k, **index_options).search_lists(None, k, exclude_self=True, error=error, last=last)
     return found if lists else as_edges(found)
 
 
+def exact_k_distance(points: DataFrame, few: DataFrame, k: int) -> DataFrame:
+    """``(id, exact)``: the distance to the k-th nearest other point, for a ``few`` of the points
+    ``(id, k_distance)`` whose distance is known not to exceed ``k_distance``.
+
+    The few go to all tasks, which look for what is closer, so no points are sent."""
+    dims = dims_of(points)
+    asked = points.join(F.broadcast(few.select("id", "k_distance").distinct()), "id").toPandas()
+    ids, x = asked["id"].to_numpy(np.int64), asked[dims].to_numpy(np.float64)
+    r2 = asked["k_distance"].to_numpy(np.float64) ** 2 * (1.0 + 1e-12)
+
+    def closer(batches):
+        for batch in batches:
+            if batch.num_rows and len(ids):
+                others = batch["id"].to_numpy()
+                row, at, d2 = _close_pairs(x, np.column_stack([batch[c].to_numpy() for c in dims]), k + 1, r2)
+                new = others[at] != ids[row]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[row[new]]), pa.array(d2[new])], names=["id", "d2"])
+
+    near = F.array_sort(F.collect_list("d2"))
+    return (points.select("id", *dims).mapInArrow(closer, "id long, d2 double").groupBy("id")
+            .agg(F.sqrt(F.element_at(near, k)).alias("exact")))
+
+
 def knn_join(queries: DataFrame, data: DataFrame, k: int, exclude_self: bool,
              **index_options) -> DataFrame:
     """``(id, neighbor_id, rank, distance)``: each query's k nearest data points."""
@@ -407,12 +441,12 @@ def knn(points: DataFrame, k: int, **index_options) -> DataFrame:
     return as_edges(knn_lists(points, k, **index_options))
 
 
-def knn_lists(points: DataFrame, k: int, **index_options) -> DataFrame:
+def knn_lists(points: DataFrame, k: int, last: bool = False, settle=None, settled: str = "", **index_options) -> DataFrame:
     """What ``knn`` finds with one row per point, see ``KnnIndex.search_lists``."""
     index = KnnIndex(points, k, **index_options)
     if index.size <= k:
         raise ValueError(f"need more than k={k} points, got {index.size}")
-    return index.search_lists(None, k, exclude_self=True)
+    return index.search_lists(None, k, exclude_self=True, last=last, settle=settle, settled=settled)
 
 
 def knn_search(queries: DataFrame, fitted: DataFrame, k: int, **index_options) -> DataFrame:

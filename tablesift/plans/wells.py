@@ -23,8 +23,8 @@ from tablesift.operators import kmeans as km
 from tablesift.operators.encoding import encode_by_dtype
 from tablesift.operators.lof import lof, lof_novelty
 from tablesift.operators.neighbors import (
-    KnnIndex,
     approximate_knn,
+    exact_k_distance,
     k_distance,
     knn_lists,
     knn_search,
@@ -34,7 +34,7 @@ from tablesift.operators.neighbors import (
 )
 from tablesift.operators.profiles import drop_zero_rows, fill_missing, missing_profile
 from tablesift.operators.results import preview, scored_view, top_n, top_n_per_group
-from tablesift.session import materialize, read_table, work_path, written
+from tablesift.session import materialize, read_table, stored, work_path, written
 
 # The six measurements of a reading, in feature order.
 MEASURES = ["depth_ft", "water_level_ft", "temperature_c", "conductivity_us_cm", "ph",
@@ -44,6 +44,8 @@ READING_COLUMNS = ["reading_id", "well_id", "read_at", "received_at", *MEASURES,
 # readings in the following calendar year are scored against it.
 SPLIT_AT = dt.datetime(2024, 1, 1)
 SCORED_UNTIL = dt.datetime(2025, 1, 1)
+#: Ids of repeated readings that go to all tasks.
+FEW_REPEATS = 3_000_000
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,11 +72,23 @@ def dedup_readings(raw: DataFrame, with_counts: bool = False) -> DataFrame:
                                                    if with_counts else []))
 
 
-def reading_points(raw: DataFrame, drop_zero: bool = False) -> DataFrame:
+def dedup_few_repeats(raw: DataFrame) -> DataFrame:
+    """What ``dedup_readings`` returns, for tables in which few readings are delivered again:
+    only their deliveries are compared, and all others stay where they are."""
+    again = stored(raw.groupBy("reading_id").count().filter("count > 1 AND reading_id IS NOT NULL").select("reading_id"))
+    if again.count() > FEW_REPEATS:
+        return stored(dedup_readings(raw))
+    again = F.broadcast(again)
+    repeated = raw.join(again, "reading_id", "left_semi").unionByName(raw.filter("reading_id IS NULL"))
+    return (raw.filter("reading_id IS NOT NULL").join(again, "reading_id", "left_anti")
+            .unionByName(stored(dedup_readings(repeated))))
+
+
+def reading_points(raw: DataFrame, drop_zero: bool = False, dedup=dedup_readings) -> DataFrame:
     """``(id, x0..x5, well_id, read_at)``: one point per reading (its earliest
     delivery) with all six measurements present and not NaN."""
     # status is not a feature; leaving it out prunes it from the scan
-    one = dedup_readings(raw.select(*[c for c in READING_COLUMNS if c != "status"]))
+    one = dedup(raw.select(*[c for c in READING_COLUMNS if c != "status"]))
     ok = F.lit(True)
     for m in MEASURES:
         ok = ok & ~is_missing_number(F.col(m))
@@ -275,19 +289,20 @@ K_DIST = 5
 K_LOF = 20
 
 
-def _points(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(reading_points(readings(spark, folder)))
+def usable_points(spark: SparkSession, folder: str) -> DataFrame:
+    """``reading_points`` of the whole table. They follow from it row by row, so they are not stored."""
+    return reading_points(readings(spark, folder), dedup=dedup_few_repeats)
 
 
 def k_distance_job(spark: SparkSession, folder: str) -> DataFrame:
-    pts = _points(spark, folder)
+    pts = usable_points(spark, folder)
     kd = k_distance(knn_lists(coords(pts), K_DIST))
     return kd.withColumnRenamed("id", "reading_id")
 
 
 def k_distance_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
-    pts = _points(spark, folder)
-    kd = k_distance(knn_lists(coords(pts), K_DIST))
+    pts = usable_points(spark, folder)
+    kd = k_distance(knn_lists(coords(pts), K_DIST, last=True)).select("id", "k_distance")
     top = top_n(kd, "k_distance", 10, "id")
     return top.join(pts.select("id", "well_id"), "id").select(
         F.col("id").alias("reading_id"), "well_id", "rank", "k_distance")
@@ -298,8 +313,8 @@ SCORED_VIEW = "scored_readings"
 
 def scored_view_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each usable reading with its k-distance, registered as view ``scored_readings``."""
-    pts = _points(spark, folder)
-    kd = k_distance(knn_lists(coords(pts), K_DIST)).select("id", "k_distance")
+    pts = usable_points(spark, folder)
+    kd = k_distance(knn_lists(coords(pts), K_DIST, last=True)).select("id", "k_distance")
     rows = pts.select(F.col("id").alias("reading_id"), "well_id", "read_at",
                       *[F.col(f"x{i}").alias(m) for i, m in enumerate(MEASURES)])
     return scored_view(rows, kd.withColumnRenamed("id", "reading_id"), SCORED_VIEW, "reading_id")
@@ -307,21 +322,21 @@ def scored_view_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def knn_search_job(spark: SparkSession, folder: str) -> DataFrame:
     """For each 2024 reading, its 25 nearest readings taken before 2024."""
-    fitted, scored = _fitted_and_scored(_points(spark, folder))
+    fitted, scored = _fitted_and_scored(usable_points(spark, folder))
     return knn_search(scored, fitted, 25).select(F.col("id").alias("reading_id"), "neighbor_id",
                                                  "rank", "distance")
 
 
 def knn_novelty_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     """Distance of each 2024 reading to its 5th nearest earlier reading."""
-    fitted, scored = _fitted_and_scored(_points(spark, folder))
+    fitted, scored = _fitted_and_scored(usable_points(spark, folder))
     e = knn_search(scored, fitted, K_DIST)
     return (e.filter(F.col("rank") == K_DIST)
             .select(F.col("id").alias("reading_id"), F.col("distance").alias("score")))
 
 
 def lof_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
-    pts = _points(spark, folder)
+    pts = usable_points(spark, folder)
     scores = lof(coords(pts), K_LOF)
     top = top_n(scores, "lof", 10, "id")
     return top.join(pts.select("id", "well_id"), "id").select(
@@ -329,7 +344,7 @@ def lof_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lof_novelty_scores_job(spark: SparkSession, folder: str) -> DataFrame:
-    fitted, scored = _fitted_and_scored(_points(spark, folder))
+    fitted, scored = _fitted_and_scored(usable_points(spark, folder))
     return lof_novelty(scored, fitted, K_LOF).withColumnRenamed("id", "reading_id")
 
 
@@ -338,7 +353,7 @@ def _points_by_well(points: DataFrame, k: int) -> DataFrame:
     few = materialize(points.groupBy("well_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") <= k).select("well_id"))
     few = F.broadcast(few) if few.count() < 1_000_000 else few
     many = points.filter("well_id IS NOT NULL").join(few, "well_id", "left_anti")
-    return materialize(with_group_separation(many.select("id", *[f"x{i}" for i in range(len(MEASURES))], "well_id"), "well_id")
+    return stored(with_group_separation(many.select("id", *[f"x{i}" for i in range(len(MEASURES))], "well_id"), "well_id")
                        .drop("well_id"))
 
 
@@ -349,7 +364,7 @@ def per_well_lof_job(spark: SparkSession, folder: str) -> DataFrame:
     separating coordinate, so one neighbour search serves all wells and a
     large well is split across tasks like any dense region.
     """
-    pts = _points(spark, folder)
+    pts = usable_points(spark, folder)
     scores = lof(_points_by_well(pts, K_LOF), K_LOF).join(pts.select("id", "well_id"), "id")
     top = top_n_per_group(scores, "well_id", "lof", 3, "id")
     return top.select("well_id", F.col("id").alias("reading_id"), "rank", "lof")
@@ -358,8 +373,8 @@ def per_well_lof_job(spark: SparkSession, folder: str) -> DataFrame:
 def per_well_kdistance_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per well, the three readings farthest from their 5th nearest reading of
     that well. Wells with 5 or fewer readings are skipped; one search serves all."""
-    pts = _points(spark, folder)
-    scores = k_distance(knn_lists(_points_by_well(pts, K_DIST), K_DIST)).join(pts.select("id", "well_id"), "id")
+    pts = usable_points(spark, folder)
+    scores = k_distance(knn_lists(_points_by_well(pts, K_DIST), K_DIST, last=True)).select("id", "k_distance").join(pts.select("id", "well_id"), "id")
     top = top_n_per_group(scores, "well_id", "k_distance", 3, "id")
     return top.select("well_id", F.col("id").alias("reading_id"), "rank", "k_distance")
 
@@ -367,8 +382,7 @@ def per_well_kdistance_outliers_job(spark: SparkSession, folder: str) -> DataFra
 def _checked(points: DataFrame, some: DataFrame) -> DataFrame:
     """``some`` approximate k-distances with the ``exact`` ones beside them. For a
     few points of a table an exact search is cheap."""
-    edges = KnnIndex(points, K_DIST).search(points.join(some.select("id"), "id", "left_semi"), K_DIST, exclude_self=True)
-    return some.join(k_distance(edges).select("id", F.col("k_distance").alias("exact")), "id")
+    return some.join(exact_k_distance(points, some, K_DIST), "id")
 
 
 def approx_kdistance_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,7 +391,7 @@ def approx_kdistance_quantiles_job(spark: SparkSession, folder: str) -> DataFram
     They come from approximate distances. Of the readings closest to each quantile, the
     closest whose distance an exact search confirms gives the value.
     """
-    pts = coords(_points(spark, folder))
+    pts = coords(usable_points(spark, folder))
     kd = materialize(k_distance(approximate_knn(pts, K_DIST, lists=True)).select("id", "k_distance"))
     probs = [0.5, 0.9, 0.99, 0.999]
     near = None
@@ -391,8 +405,8 @@ def approx_kdistance_quantiles_job(spark: SparkSession, folder: str) -> DataFram
 def approx_kdistance_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
     """Ten among the most isolated readings: of the hundred with the largest approximate
     5-NN distance, those with the largest exact one."""
-    pts = coords(_points(spark, folder))
-    kd = k_distance(approximate_knn(pts, K_DIST, lists=True)).select("id", "k_distance")
+    pts = coords(usable_points(spark, folder))
+    kd = k_distance(approximate_knn(pts, K_DIST, lists=True, last=True)).select("id", "k_distance")
     likely = materialize(kd.orderBy(F.desc("k_distance"), "id").limit(100))
     return top_n(_checked(pts, likely), "exact", 10, "id").select(
         F.col("id").alias("reading_id"), F.col("exact").alias("score"))
@@ -406,19 +420,19 @@ MIN_SAMPLES = 3
 
 
 def dbscan_core_points_job(spark: SparkSession, folder: str) -> DataFrame:
-    pts = _points(spark, folder)
+    pts = usable_points(spark, folder)
     core = dbscan_ops.core_points(coords(pts), EPS, MIN_SAMPLES)
     return core.select(F.col("id").alias("reading_id"), "n_neighbors", "is_core")
 
 
 def dbscan_labels_job(spark: SparkSession, folder: str) -> DataFrame:
-    pts = _points(spark, folder)
+    pts = usable_points(spark, folder)
     labels = dbscan_ops.dbscan(coords(pts), EPS, MIN_SAMPLES)
     return labels.select(F.col("id").alias("reading_id"), "cluster_id", "role")
 
 
 def dbscan_noise(spark: SparkSession, folder: str) -> DataFrame:
-    pts = _points(spark, folder)
+    pts = usable_points(spark, folder)
     noise = dbscan_ops.noise_points(coords(pts), EPS, MIN_SAMPLES)
     return noise.join(pts.select("id", "well_id"), "id").select(
         F.col("id").alias("reading_id"), "well_id", "n_neighbors")

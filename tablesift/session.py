@@ -48,6 +48,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return out
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, for large tables of numbers and lists. With a checkpoint folder
+    they are written there as compressed columns, which take far fewer bytes than the rows
+    of a checkpoint, and later steps read only the columns that they need."""
+    spark = df.sparkSession
+    if not checkpoint_dir(spark):
+        return materialize(df)
+    path = work_path(spark, "stored")
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path for a table this run writes, under the checkpoint folder."""
     base = checkpoint_dir(spark)

@@ -84,3 +84,33 @@ def test_noise_is_looked_up_without_sending_all_points(spark):
     noise = db.noise_points(points, 1.0, 3)
     assert {tuple(r) for r in noise.collect()} == {(23, 2), (24, 2), (25, 1)}
     assert _plan(noise).count("Join") == 1
+
+
+def test_only_repeated_readings_are_compared(spark):
+    def delivery(i, received, ph):
+        return i, 7, "2024-01-01 00:00:00", received, 1.0, 2.0, 3.0, 4.0, ph, 6.0
+
+    rows = [delivery(i, "2024-01-02 00:00:00", float(i)) for i in range(20)]
+    rows += [delivery(3, "2024-01-01 12:00:00", 50.0), delivery(None, "2024-01-04 00:00:00", 60.0), delivery(None, "2024-01-03 00:00:00", 70.0)]
+    raw = spark.createDataFrame(rows, "reading_id long, well_id long, read_at string, received_at string, "
+                                + ", ".join(f"{m} double" for m in wells.MEASURES))
+    one = wells.dedup_few_repeats(raw)
+    assert sorted(map(str, one.collect())) == sorted(map(str, wells.dedup_readings(raw).collect()))
+    assert "Aggregate" not in _plan(one)
+
+
+def test_known_distances_are_made_exact_without_sending_points(crowd, spark):
+    xs, points, d2 = crowd
+    true = np.sqrt(np.sort(d2, axis=1)[:, 5])
+    few = spark.createDataFrame([(i, float(true[i] * 1.1)) for i in (0, 5, 710, 800, 849)], "id long, k_distance double")
+    got = {r.id: r.exact for r in nb.exact_k_distance(points, few, 6).collect()}
+    assert got == {i: true[i] for i in (0, 5, 710, 800, 849)}
+
+
+def test_lists_that_nobody_needs_are_not_kept(crowd):
+    xs, points, d2 = crowd
+    true = np.sqrt(np.sort(d2, axis=1))
+    lists = nb.knn_lists(points, 6, last=True, leaf_rows=20)
+    assert sum(len(r.nids) == 1 for r in lists.collect()) > 0
+    got = nb.k_distance(lists).toPandas().sort_values("id")
+    assert (got.k_distance == true[:, 5]).all()
