@@ -114,3 +114,5 @@ def test_lists_that_nobody_needs_are_not_kept(crowd):
     assert sum(len(r.nids) == 1 for r in lists.collect()) > 0
     got = nb.k_distance(lists).toPandas().sort_values("id")
     assert (got.k_distance == true[:, 5]).all()
+    factors, nearer = lof_ops.lof_and_distances(points, 6, 3, leaf_rows=20)
+    assert (nearer.toPandas().sort_values("id").k_distance == true[:, 2]).all() and factors.count() == len(xs)
